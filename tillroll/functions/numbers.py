@@ -77,3 +77,13 @@ def rounded_ratio(num: Column, den: Column, factor: int = 1, digits: int = 2) ->
     unit = F.lit(Decimal(1).scaleb(-digits))
     result = (signed * unit).cast(f"decimal(38,{digits})")
     return F.when(d != 0, result)
+
+
+def rounded_ratio_sql(num: str, den: str, factor: int = 1) -> str:
+    """DuckDB SQL for round(factor * num / den, 2), half away from zero, in exact integers."""
+    n = f"CAST(CAST({num} AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+    d = f"CAST(CAST({den} AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+    q = f"((abs({n}) * {2 * factor * 100} + abs({d})) // (2 * abs({d})))"
+    return (f"CAST(CASE WHEN {d} = 0 THEN NULL WHEN ({n} < 0) <> ({d} < 0) "
+            f"THEN CAST(-{q} AS DECIMAL(38,0)) * 0.01 ELSE CAST({q} AS DECIMAL(38,0)) * 0.01 END "
+            f"AS DECIMAL(38,2))")

@@ -55,6 +55,19 @@ def parse_money_columns(df: DataFrame, columns: Iterable[str] | None = None) ->
     return _replace(df, {c: parse_money(F.col(c)) for c in cols})
 
 
+def typed_value(column: str, text: Column) -> Column:
+    """The cleaned value of typed ``column`` from its text after the text rule."""
+    if column in schemas.DATE_COLUMNS:
+        return parse_day_first_date(text)
+    if column in schemas.MONEY_COLUMNS:
+        return parse_money(text)
+    if column == "quantity":
+        return parse_integral(text)
+    if column == "rating":
+        return parse_number(text)
+    raise ValueError(f"{column} is not a typed column")
+
+
 # --- table rules ---------------------------------------------------------------
 
 def impute_order_status(df: DataFrame) -> DataFrame:
@@ -145,3 +158,104 @@ CLEANERS = {
 def clean_table(raw: DataFrame, table: str) -> DataFrame:
     """Clean one raw table into its declared typed schema."""
     return CLEANERS[table](raw)
+
+
+# --- reference SQL -------------------------------------------------------------
+# The same cleaning written independently as DuckDB SQL over the raw tables;
+# tests compare the Spark operators with it. Each entry of CLEAN_TABLES_SQL is
+# a common table expression named clean_<table>.
+
+# Code points of the white space the text rule trims.
+_WS_CODE_POINTS = [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760,
+                   8192, 8193, 8194, 8195, 8196, 8197, 8198, 8199, 8200, 8201, 8202,
+                   8232, 8233, 8239, 8287, 12288]
+_WS_SQL = " || ".join(f"chr({cp})" for cp in _WS_CODE_POINTS)
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"])
+
+
+def _text_sql(col: str) -> str:
+    return (f"CASE WHEN trim({col}, {_WS_SQL}) IN ({_TOKENS_SQL}) THEN NULL "
+            f"ELSE trim({col}, {_WS_SQL}) END")
+
+
+def _id_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^0*([0-9]+)(\\.0+)?$', '\\1')"
+
+
+def _date_sql(col: str) -> str:
+    bare = (f"regexp_replace({col}, '(\\s+|T)[0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?"
+            f"(\\s*[AaPp][Mm])?$', '')")
+    parts = []
+    for sep in ("/", "-", "\\."):
+        pat = f"'^([0-9]{{1,2}}){sep}([0-9]{{1,2}}){sep}([0-9]{{4}})$'"
+        parts.append(
+            f"WHEN regexp_matches({bare}, {pat}) THEN try_cast(regexp_extract({bare}, {pat}, 3) || '-' || "
+            f"regexp_extract({bare}, {pat}, 2) || '-' || regexp_extract({bare}, {pat}, 1) AS DATE)")
+    iso = "'^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$'"
+    parts.append(f"WHEN regexp_matches({bare}, {iso}) THEN try_cast({bare} AS DATE)")
+    return "CASE " + " ".join(parts) + " END"
+
+
+_NUMERAL_SQL = "'^[+-]?[0-9]+(\\.[0-9]+)?$'"
+
+
+def _money_sql(col: str) -> str:
+    head = f"regexp_extract({col}, '^([+-]?[0-9]+(\\.[0-9]{{1,3}})?)', 1)"
+    return (f"CASE WHEN {col} IS NULL THEN CAST(0 AS DECIMAL(18,2)) "
+            f"WHEN regexp_matches({col}, {_NUMERAL_SQL}) "
+            f"THEN try_cast(round(try_cast({head} AS DECIMAL(38,3)), 2) AS DECIMAL(18,2)) END")
+
+
+def _quantity_sql(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN 0 WHEN regexp_matches({col}, '^[+-]?[0-9]+(\\.0+)?$') "
+            f"THEN try_cast(regexp_extract({col}, '^([+-]?[0-9]+)', 1) AS INTEGER) END")
+
+
+def _rating_sql(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, {_NUMERAL_SQL}) THEN try_cast({col} AS DOUBLE) END"
+
+
+def _texted_sql(table: str) -> str:
+    cols = ", ".join(f"{_text_sql(c)} AS {c}" for c in schemas.business_columns(table))
+    return f"t_{table} AS (SELECT {cols}, src_file, src_line, extracted_at FROM raw_{table})"
+
+
+_LINEAGE_SQL = "src_file, CAST(src_line AS BIGINT) AS src_line, extracted_at"
+
+CLEAN_TABLES_SQL = {
+    "customers": _texted_sql("customers") + f""",
+clean_customers_unnamed AS (SELECT {_id_sql('customer_id')} AS customer_id, name, lower(email) AS email,
+  {_date_sql('signup_date')} AS signup_date, city, state, country, {_date_sql('dob')} AS dob,
+  CASE WHEN gender = 'Unknown' THEN NULL ELSE gender END AS gender, {_LINEAGE_SQL} FROM t_customers),
+clean_customers AS (SELECT customer_id, coalesce(name, split_part(email, '@', 1)) AS name, email,
+  signup_date, city, state, country, dob, gender, src_file, src_line, extracted_at
+  FROM clean_customers_unnamed)""",
+    "products": _texted_sql("products") + f""",
+clean_products AS (SELECT {_id_sql('product_id')} AS product_id, product_name, category,
+  {_money_sql('price')} AS price, {_money_sql('cost')} AS cost, {_LINEAGE_SQL} FROM t_products)""",
+    "orders": _texted_sql("orders") + f""",
+typed_orders AS (SELECT {_id_sql('order_id')} AS order_id, {_date_sql('order_date')} AS order_date,
+  {_id_sql('customer_id')} AS customer_id, {_money_sql('order_amount')} AS order_amount,
+  payment_method, order_status, {_LINEAGE_SQL} FROM t_orders),
+status_orders AS (SELECT order_id, order_date, customer_id, order_amount, payment_method,
+  CASE WHEN order_status IS NOT NULL THEN order_status
+       WHEN payment_method = 'COD' THEN 'Shipped' ELSE 'Pending' END AS order_status,
+  src_file, src_line, extracted_at FROM typed_orders),
+clean_orders AS (SELECT order_id, order_date, customer_id, order_amount,
+  CASE WHEN order_status = 'Shipped' THEN 'COD' ELSE coalesce(payment_method, 'Unknown') END AS payment_method,
+  order_status, src_file, src_line, extracted_at FROM status_orders)""",
+    "order_items": _texted_sql("order_items") + f""",
+clean_order_items AS (SELECT {_id_sql('order_item_id')} AS order_item_id, {_id_sql('order_id')} AS order_id,
+  {_id_sql('product_id')} AS product_id, {_quantity_sql('quantity')} AS quantity,
+  {_money_sql('unit_price')} AS unit_price, {_LINEAGE_SQL} FROM t_order_items)""",
+    "reviews": _texted_sql("reviews") + f""",
+clean_reviews AS (SELECT {_id_sql('review_id')} AS review_id, {_id_sql('order_id')} AS order_id,
+  {_id_sql('customer_id')} AS customer_id, {_rating_sql('rating')} AS rating,
+  coalesce(review_text, '') AS review_text, {_date_sql('review_date')} AS review_date,
+  {_LINEAGE_SQL} FROM t_reviews)""",
+}
+
+# clean_customers before the name backfill, for the missing-name report.
+CLEAN_CUSTOMERS_UNNAMED_SQL = CLEAN_TABLES_SQL["customers"]

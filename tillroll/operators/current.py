@@ -53,3 +53,26 @@ def merge_into_current(current: DataFrame | None, updates: DataFrame, key: str)
 
 def current_table(clean: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     return latest_versions(clean, schemas.KEYS[table], columns)
+
+
+# --- reference SQL -------------------------------------------------------------
+# Current tables written independently as DuckDB SQL (a row_number pick rather
+# than a struct maximum): common table expressions current_<table>, preceded
+# by the clean_<table> expressions they read.
+
+def _current_sql(table: str) -> str:
+    key = schemas.KEYS[table]
+    return (f"current_{table} AS (SELECT * EXCLUDE (_pick) FROM (SELECT *, row_number() OVER ("
+            f"PARTITION BY {key} ORDER BY extracted_at DESC, src_file DESC, src_line DESC) AS _pick "
+            f"FROM clean_{table} WHERE {key} IS NOT NULL) WHERE _pick = 1)")
+
+
+def _tables_sql() -> str:
+    from tillroll.operators.cleaning import CLEAN_TABLES_SQL
+
+    parts = [CLEAN_TABLES_SQL[t] for t in schemas.TABLES] + [_current_sql(t) for t in schemas.TABLES]
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+# Prefix for any query over clean_<table> and current_<table>.
+CURRENT_TABLES_SQL = _tables_sql()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rounded_ratio
+from tillroll.functions.numbers import rounded_ratio_sql as _ratio
+from tillroll.operators.current import CURRENT_TABLES_SQL
 from tillroll.plans.common import month_of
 
 
@@ -58,3 +60,34 @@ def cohort_retention(customers: DataFrame, orders: DataFrame, month_number: int
     matrix = cohort_matrix(customers, orders, month_number, month_number)
     return (matrix.select("cohort_month", "active_customers", "retention_rate")
             .orderBy("cohort_month"))
+
+
+# --- reference SQL -------------------------------------------------------------
+# Independent DuckDB formulations over CURRENT_TABLES_SQL, in the shape of a
+# cohort CTE chain: sizes, activity by month number, then the join.
+
+_COHORT_SIZES = """
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, count(*) AS size
+FROM current_customers WHERE signup_date IS NOT NULL GROUP BY 1"""
+
+_COHORT_ACTIVITY = """
+SELECT CAST(date_trunc('month', c.signup_date) AS DATE) AS cohort_month,
+       12 * (year(o.order_date) - year(c.signup_date)) + month(o.order_date) - month(c.signup_date) + 1
+         AS month_number,
+       count(DISTINCT c.customer_id) AS active
+FROM current_customers c JOIN current_orders o ON c.customer_id = o.customer_id
+WHERE c.signup_date IS NOT NULL AND o.order_date IS NOT NULL
+GROUP BY 1, 2"""
+
+COHORT_RETENTION_SQL = CURRENT_TABLES_SQL + f"""
+SELECT s.cohort_month, CAST(a.active AS BIGINT) AS active_customers,
+       {_ratio("a.active", "s.size", 100)} AS retention_rate
+FROM ({_COHORT_SIZES}) s JOIN ({_COHORT_ACTIVITY}) a ON s.cohort_month = a.cohort_month
+WHERE a.month_number = 1
+ORDER BY s.cohort_month"""
+
+COHORT_MATRIX_SQL = CURRENT_TABLES_SQL + f"""
+SELECT s.cohort_month, CAST(a.month_number AS INTEGER) AS month_number, CAST(a.active AS BIGINT) AS active_customers,
+       {_ratio("a.active", "s.size", 100)} AS retention_rate
+FROM ({_COHORT_SIZES}) s JOIN ({_COHORT_ACTIVITY}) a ON s.cohort_month = a.cohort_month
+WHERE a.month_number >= 1"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import rounded_ratio
+from tillroll.functions.numbers import rounded_ratio_sql as _ratio
+from tillroll.operators.current import CURRENT_TABLES_SQL
 from tillroll.plans.common import line_revenue, money, round2
 
 
@@ -85,3 +87,47 @@ def product_margin(orders: DataFrame, items: DataFrame, products: DataFrame) ->
         money(cost_total).alias("cost_total"),
         money(margin).alias("margin"),
         rounded_ratio(margin, F.col("_revenue"), factor=100).alias("margin_pct"))
+
+
+# --- reference SQL -------------------------------------------------------------
+# Independent DuckDB formulations over CURRENT_TABLES_SQL.
+
+_PRODUCT_SALES = f"""
+SELECT p.product_id, p.product_name, p.category,
+       CAST(count(DISTINCT o.customer_id) AS BIGINT) AS unique_customers,
+       CAST(sum(oi.quantity) AS BIGINT) AS total_quantity,
+       CAST(round(sum(oi.unit_price * oi.quantity), 2) AS DECIMAL(38,2)) AS total_revenue,
+       {_ratio("sum(oi.unit_price * oi.quantity)", "count(oi.unit_price * oi.quantity)")} AS avg_revenue
+FROM current_order_items oi
+JOIN current_orders o ON oi.order_id = o.order_id
+JOIN current_products p ON oi.product_id = p.product_id
+GROUP BY p.product_id, p.product_name, p.category"""
+
+PRODUCT_PERFORMANCE_SQL = CURRENT_TABLES_SQL + f"""
+SELECT * FROM ({_PRODUCT_SALES}) s ORDER BY total_revenue DESC NULLS FIRST, product_id LIMIT 10"""
+
+WORST_PRODUCTS_SQL = CURRENT_TABLES_SQL + f"""
+SELECT * FROM ({_PRODUCT_SALES}) s ORDER BY total_revenue ASC NULLS LAST, product_id LIMIT 10"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = CURRENT_TABLES_SQL + """
+SELECT category, product_id, product_name, total_revenue, rank FROM (
+  SELECT p.category, p.product_id, p.product_name, CAST(t.total AS DECIMAL(38,2)) AS total_revenue,
+         CAST(rank() OVER (PARTITION BY p.category ORDER BY t.total DESC) AS BIGINT) AS rank
+  FROM (SELECT oi.product_id, sum(oi.unit_price * oi.quantity) AS total
+        FROM current_order_items oi JOIN current_orders o ON oi.order_id = o.order_id
+        GROUP BY oi.product_id) t
+  JOIN current_products p ON t.product_id = p.product_id
+  WHERE t.total IS NOT NULL) r
+WHERE rank <= 3"""
+
+PRODUCT_MARGIN_SQL = CURRENT_TABLES_SQL + f"""
+SELECT product_id, category, CAST(revenue AS DECIMAL(38,2)) AS revenue, CAST(cost_total AS DECIMAL(38,2)) AS cost_total,
+       CAST(revenue - cost_total AS DECIMAL(38,2)) AS margin,
+       {_ratio("revenue - cost_total", "revenue", 100)} AS margin_pct
+FROM (SELECT p.product_id, p.category, sum(oi.unit_price * oi.quantity) AS revenue,
+             sum(p.cost * oi.quantity) AS cost_total
+      FROM current_order_items oi
+      JOIN current_orders o ON oi.order_id = o.order_id
+      JOIN current_products p ON oi.product_id = p.product_id
+      WHERE oi.quantity IS NOT NULL AND oi.unit_price IS NOT NULL AND p.cost IS NOT NULL
+      GROUP BY p.product_id, p.category) m"""

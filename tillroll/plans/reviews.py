@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rounded_ratio
+from tillroll.functions.numbers import rounded_ratio_sql as _ratio
+from tillroll.operators.current import CURRENT_TABLES_SQL
 from tillroll.plans.common import month_of
 
 
@@ -38,3 +40,23 @@ def monthly_review_summary(reviews: DataFrame) -> DataFrame:
         F.count("rating").alias("rated"),
         rounded_ratio(F.sum(_exact_rating()), F.count("rating")).alias("avg_rating"),
         F.count_if(F.col("review_text") != "").alias("with_text"))
+
+
+# --- reference SQL -------------------------------------------------------------
+
+REVIEW_RATING_BY_CATEGORY_SQL = CURRENT_TABLES_SQL + f"""
+SELECT category, CAST(count(*) AS BIGINT) AS reviews,
+       {_ratio("sum(CAST(rating AS DECIMAL(38,6)))", "count(*)")} AS avg_rating
+FROM (SELECT DISTINCT r.review_id, r.rating, p.category
+      FROM current_reviews r
+      JOIN current_order_items oi ON r.order_id = oi.order_id
+      JOIN current_products p ON oi.product_id = p.product_id
+      WHERE r.rating IS NOT NULL) pairs
+GROUP BY category"""
+
+MONTHLY_REVIEW_SUMMARY_SQL = CURRENT_TABLES_SQL + f"""
+SELECT CAST(date_trunc('month', review_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(rating) AS BIGINT) AS rated,
+       {_ratio("sum(CAST(rating AS DECIMAL(38,6)))", "count(rating)")} AS avg_rating,
+       CAST(count(*) FILTER (WHERE review_text <> '') AS BIGINT) AS with_text
+FROM current_reviews GROUP BY 1"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rounded_ratio
+from tillroll.functions.numbers import rounded_ratio_sql as _ratio
+from tillroll.operators.current import CURRENT_TABLES_SQL
 from tillroll.operators.ranking import exact_percentiles
 from tillroll.plans.common import month_of, round2
 
@@ -75,3 +77,20 @@ def approx_product_unique_customers(orders: DataFrame, items: DataFrame, product
            .groupBy("product_id")
            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("estimated_customers")))
     return per.join(products.select("product_id"), "product_id")
+
+
+# --- reference SQL -------------------------------------------------------------
+
+ORDER_STATISTICS_SQL = CURRENT_TABLES_SQL + f"""
+SELECT max(order_amount) AS max_order, min(order_amount) AS min_order,
+       {_ratio("sum(order_amount)", "count(order_amount)")} AS avg_order,
+       quantile_cont(CAST(order_amount AS DOUBLE), 0.5) AS median_order,
+       CAST(round(stddev_samp(CAST(order_amount AS DOUBLE)), 2) AS DECIMAL(38,2)) AS std_order,
+       CAST(round(sum(order_amount), 2) AS DECIMAL(38,2)) AS total_order_value,
+       CAST(count(order_id) AS BIGINT) AS total_orders,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+       CAST(round(100 * stddev_samp(CAST(order_amount AS DOUBLE))
+                  / nullif(avg(CAST(order_amount AS DOUBLE)), 0), 2) AS DECIMAL(38,2)) AS cv_percent,
+       (SELECT order_amount FROM current_orders GROUP BY order_amount
+        ORDER BY count(*) DESC, order_amount ASC NULLS LAST LIMIT 1) AS mode_order
+FROM current_orders"""
