@@ -9,10 +9,17 @@ from tillroll.functions.numbers import (
     round_half_away,
     rounded_ratio,
 )
-from tillroll.functions.text import MISSING_TOKENS, WHITESPACE, clean_text, email_local_part
+from tillroll.functions.text import (
+    MISSING_TOKENS,
+    WHITESPACE,
+    clean_text,
+    email_local_part,
+    null_missing_token,
+    strip_text,
+)
 
 __all__ = [
     "MISSING_TOKENS", "WHITESPACE", "clean_text", "email_local_part",
-    "normalize_identifier", "parse_day_first_date", "parse_integral",
+    "normalize_identifier", "null_missing_token", "strip_text", "parse_day_first_date", "parse_integral",
     "parse_money", "parse_number", "round_half_away", "rounded_ratio",
 ]

@@ -19,6 +19,6 @@ def parse_day_first_date(col: Column) -> Column:
     (31/02/2022) and month-first text that is not a valid day-first date give
     null. Apply after the text rule.
     """
-    no_time = F.regexp_replace(col, _TIME_SUFFIX, "")
+    no_time = F.when(col.contains(":"), F.regexp_replace(col, _TIME_SUFFIX, "")).otherwise(col)
     iso = F.regexp_replace(no_time, _DAY_FIRST, "$4-$3-$1")
     return F.when(iso.rlike(_ISO), F.try_to_date(iso, "yyyy-M-d"))

@@ -15,4 +15,6 @@ def normalize_identifier(col: Column) -> Column:
 
     Apply after the text rule, so the value is already trimmed.
     """
-    return F.regexp_replace(col, _NUMERIC_KEY, "$1")
+    # Only a leading zero or a point can change; other keys skip the regex.
+    maybe = col.startswith("0") | col.contains(".")
+    return F.when(maybe, F.regexp_replace(col, _NUMERIC_KEY, "$1")).otherwise(col)

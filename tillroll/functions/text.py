@@ -18,16 +18,29 @@ MISSING_TOKENS = [
 ]
 
 
+_WHITESPACE_CHARS = list(WHITESPACE)
+
+
 def strip_text(col: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.btrim(col, F.lit(WHITESPACE))
+    """Remove leading and trailing white space of any kind.
+
+    Most values have none, so the trim only runs when the first or last
+    character is white space; a one-character set lookup is much cheaper than
+    trimming with a character set.
+    """
+    edge = F.substring(col, 1, 1).isin(_WHITESPACE_CHARS) | F.substring(col, -1, 1).isin(_WHITESPACE_CHARS)
+    return F.when(edge, F.btrim(col, F.lit(WHITESPACE))).otherwise(col)
+
+
+def null_missing_token(col: Column, missing: list[str] | None = None) -> Column:
+    """Null out a (trimmed) value spelled as missing; ``missing`` overrides the list."""
+    tokens = MISSING_TOKENS if missing is None else missing
+    return F.when(col.isin(tokens), F.lit(None).cast("string")).otherwise(col)
 
 
 def clean_text(col: Column, missing: list[str] | None = None) -> Column:
     """Trim, then null out a value spelled as missing (``missing`` overrides the list)."""
-    trimmed = strip_text(col)
-    tokens = MISSING_TOKENS if missing is None else missing
-    return F.when(trimmed.isin(tokens), F.lit(None).cast("string")).otherwise(trimmed)
+    return null_missing_token(strip_text(col), missing)
 
 
 def email_local_part(email: Column) -> Column:

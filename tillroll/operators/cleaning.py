@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import (
     clean_text,
+    null_missing_token,
+    strip_text,
     email_local_part,
     normalize_identifier,
     parse_day_first_date,
@@ -69,13 +71,33 @@ def typed_value(column: str, text: Column) -> Column:
 
 
 # --- table rules ---------------------------------------------------------------
+# Each rule is a column function, used both by the DataFrame operators below
+# and by the per-column expressions that clean a whole table in one projection.
 
-def impute_order_status(df: DataFrame) -> DataFrame:
+def imputed_status(status: Column, payment: Column) -> Column:
     """Null status → 'Shipped' when paid exactly 'COD', otherwise 'Pending'."""
-    status = F.coalesce(
-        F.col("order_status"),
-        F.when(F.col("payment_method") == "COD", F.lit("Shipped")).otherwise(F.lit("Pending")))
-    return _replace(df, {"order_status": status})
+    return F.coalesce(status, F.when(payment == "COD", F.lit("Shipped")).otherwise(F.lit("Pending")))
+
+
+def repaired_payment(status: Column, payment: Column) -> Column:
+    """Null payment → 'Unknown'; then every order with status exactly 'Shipped' → 'COD'.
+
+    ``status`` is the status after imputation.
+    """
+    return F.when(status == "Shipped", F.lit("COD")).otherwise(F.coalesce(payment, F.lit("Unknown")))
+
+
+def unknown_gender_to_null(gender: Column) -> Column:
+    return F.when(gender == "Unknown", F.lit(None).cast("string")).otherwise(gender)
+
+
+def backfilled_name(name: Column, email: Column) -> Column:
+    """Null name → the (lower-cased) email's text before its first '@'."""
+    return F.coalesce(name, email_local_part(email))
+
+
+def impute_order_status(df: DataFrame) -> DataFrame:
+    return _replace(df, {"order_status": imputed_status(F.col("order_status"), F.col("payment_method"))})
 
 
 def fill_payment_method(df: DataFrame) -> DataFrame:
@@ -95,9 +117,7 @@ def repair_orders(df: DataFrame) -> DataFrame:
 
 
 def normalize_gender(df: DataFrame) -> DataFrame:
-    """Exactly 'Unknown' → null; other spellings stay."""
-    g = F.col("gender")
-    return _replace(df, {"gender": F.when(g == "Unknown", F.lit(None).cast("string")).otherwise(g)})
+    return _replace(df, {"gender": unknown_gender_to_null(F.col("gender"))})
 
 
 def normalize_email(df: DataFrame) -> DataFrame:
@@ -105,8 +125,7 @@ def normalize_email(df: DataFrame) -> DataFrame:
 
 
 def backfill_names(df: DataFrame) -> DataFrame:
-    """Null name → the email's text before its first '@'."""
-    return _replace(df, {"name": F.coalesce(F.col("name"), email_local_part(F.col("email")))})
+    return _replace(df, {"name": backfilled_name(F.col("name"), F.col("email"))})
 
 
 def fill_review_text(df: DataFrame) -> DataFrame:
@@ -115,49 +134,84 @@ def fill_review_text(df: DataFrame) -> DataFrame:
 
 # --- per table -----------------------------------------------------------------
 
-def _generic(raw: DataFrame, table: str) -> DataFrame:
+# Raw columns a cleaned column is computed from, where it is more than itself.
+RAW_INPUTS = {
+    ("orders", "order_status"): ("order_status", "payment_method"),
+    ("orders", "payment_method"): ("order_status", "payment_method"),
+    ("customers", "name"): ("name", "email"),
+}
+
+
+def raw_inputs(table: str, column: str) -> tuple[str, ...]:
+    return RAW_INPUTS.get((table, column), (column,))
+
+
+def apply_text_stage(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The text rule as two projections: trim, then null out missing tokens.
+
+    Kept apart so that each later reference to a trimmed value is a column
+    read; Spark does not merge a projection into the next one when that would
+    evaluate a costly expression more than once.
+    """
+    cols = [c for c in columns if c in df.columns]
+    trimmed = _replace(df, {c: strip_text(F.col(c)) for c in cols})
+    return _replace(trimmed, {c: null_missing_token(F.col(c)) for c in cols})
+
+
+def clean_expressions(table: str, backfill: bool = True) -> dict[str, Column]:
+    """Cleaned value of every business column, over the text-ruled columns.
+
+    Each expression depends only on its own row (see ``raw_inputs``), so a
+    table can be cleaned right after the text stage, before or after a merge.
+    """
+    text = {c: F.col(c) for c in schemas.business_columns(table)}
+    out: dict[str, Column] = {}
+    for name, _ in schemas.CLEAN_COLUMNS[table]:
+        value = text[name]
+        if name in schemas.IDENTIFIERS:
+            value = normalize_identifier(value)
+        elif name in schemas.TYPED_COLUMNS:
+            value = typed_value(name, value)
+        out[name] = value
+    if table == "orders":
+        status = imputed_status(text["order_status"], text["payment_method"])
+        out["order_status"] = status
+        out["payment_method"] = repaired_payment(status, text["payment_method"])
+    elif table == "customers":
+        out["email"] = F.lower(text["email"])
+        out["gender"] = unknown_gender_to_null(text["gender"])
+        out["name"] = backfilled_name(text["name"], out["email"]) if backfill else text["name"]
+    elif table == "reviews":
+        out["review_text"] = F.coalesce(text["review_text"], F.lit(""))
+    return out
+
+
+def clean_table(raw: DataFrame, table: str, backfill: bool = True) -> DataFrame:
+    """Clean one raw table into its declared typed schema, one row per raw row."""
     business = schemas.business_columns(table)
-    return (raw.select(business + LINEAGE)
-            .transform(apply_text_rule, business)
-            .transform(normalize_identifiers)
-            .transform(parse_dates))
+    exprs = clean_expressions(table, backfill)
+    texted = apply_text_stage(raw.select(business + LINEAGE), business)
+    return texted.select([exprs[c].alias(c) for c in business] + LINEAGE)
 
 
 def clean_customers(raw: DataFrame, backfill: bool = True) -> DataFrame:
-    df = _generic(raw, "customers").transform(normalize_gender).transform(normalize_email)
-    return df.transform(backfill_names) if backfill else df
+    return clean_table(raw, "customers", backfill)
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
-    return _generic(raw, "products").transform(parse_money_columns)
+    return clean_table(raw, "products")
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
-    return _generic(raw, "orders").transform(parse_money_columns).transform(repair_orders)
+    return clean_table(raw, "orders")
 
 
 def clean_order_items(raw: DataFrame) -> DataFrame:
-    df = _generic(raw, "order_items").transform(parse_money_columns)
-    return _replace(df, {"quantity": parse_integral(F.col("quantity"))})
+    return clean_table(raw, "order_items")
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
-    df = _generic(raw, "reviews")
-    return _replace(df, {"rating": parse_number(F.col("rating"))}).transform(fill_review_text)
-
-
-CLEANERS = {
-    "customers": clean_customers,
-    "products": clean_products,
-    "orders": clean_orders,
-    "order_items": clean_order_items,
-    "reviews": clean_reviews,
-}
-
-
-def clean_table(raw: DataFrame, table: str) -> DataFrame:
-    """Clean one raw table into its declared typed schema."""
-    return CLEANERS[table](raw)
+    return clean_table(raw, "reviews")
 
 
 # --- reference SQL -------------------------------------------------------------

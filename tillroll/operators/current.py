@@ -52,9 +52,34 @@ def merge_into_current(current: DataFrame | None, updates: DataFrame, key: str)
 
 
 def current_table(clean: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Current table from already cleaned rows."""
     return latest_versions(clean, schemas.KEYS[table], columns)
 
 
+def current_from_raw(raw: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Current table straight from raw rows: merge first, then clean the survivors.
+
+    Which version of a key is current depends only on the cleaned key and the
+    lineage columns, and cleaning is a function of the row alone. So only the
+    key is cleaned before the shuffle; the other requested columns travel as
+    raw text and are cleaned after the merge, once per current row rather
+    than once per version, spread over the reduce tasks whatever the layout
+    of the input files. The result equals ``current_table(clean_table(raw))``.
+    """
+    from tillroll.operators.cleaning import LINEAGE, apply_text_stage, clean_expressions, raw_inputs
+
+    key = schemas.KEYS[table]
+    exprs = clean_expressions(table)
+    business = schemas.business_columns(table)
+    wanted = business if columns is None else [c for c in columns if c in business]
+    outputs = [c for c in business if c in wanted and c != key]
+    needed = sorted({r for c in outputs for r in raw_inputs(table, c)} - {key})
+    keyed = (apply_text_stage(raw.select(key, *LINEAGE, *needed), [key])
+             .select(exprs[key].alias(key), *needed, *LINEAGE))
+    merged = apply_text_stage(latest_versions(keyed, key), needed)
+    return merged.select(F.col(key), *[exprs[c].alias(c) for c in outputs], *LINEAGE)
+
+
 # --- reference SQL -------------------------------------------------------------
 # Current tables written independently as DuckDB SQL (a row_number pick rather
 # than a struct maximum): common table expressions current_<table>, preceded

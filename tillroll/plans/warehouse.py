@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_table
-from tillroll.operators.current import current_table
+from tillroll.operators.current import current_from_raw
 from tillroll.sources.raw import read_raw
 
 
@@ -28,4 +28,4 @@ class RetailData:
         return clean_table(self.raw(table), table)
 
     def current(self, table: str, columns: list[str] | None = None) -> DataFrame:
-        return current_table(self.clean(table), table, columns)
+        return current_from_raw(self.raw(table), table, columns)
