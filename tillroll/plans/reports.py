@@ -238,3 +238,27 @@ def approx_product_unique_customers(spark: SparkSession, folder: str) -> DataFra
     d = RetailData(spark, folder)
     return statistics.approx_product_unique_customers(_orders(d, ["order_id", "customer_id"]),
                                                       _lines(d), _products(d))
+
+
+# --- models --------------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, folder: str, as_of: str | Column | None = None,
+                             k: int = 4) -> DataFrame:
+    from tillroll.models.segments import customer_segments_kmeans as segments
+
+    return segments(customer_rfm(spark, folder, as_of), k)
+
+
+def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.models.sentiment import review_sentiment as sentiment
+
+    d = RetailData(spark, folder)
+    return sentiment(d.current("reviews", ["review_id", "rating", "review_text"]))
+
+
+def churn_risk_scores(spark: SparkSession, folder: str, as_of: str | Column | None = None) -> DataFrame:
+    from tillroll.models.churn import churn_risk_scores as churn
+
+    d = RetailData(spark, folder)
+    orders = _orders(d)
+    return churn(d.current("customers", ["customer_id"]), orders, as_of_date(orders, as_of))
