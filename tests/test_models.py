@@ -38,12 +38,14 @@ def test_sentiment_holds_up_on_reviews_it_did_not_see(spark, data_root):
     reviews = RetailData(spark, os.path.join(data_root, "sf0.01")).current(
         "reviews", ["review_id", "rating", "review_text"])
     labelled = sentiment_labels(reviews)
-    train, test = labelled.randomSplit([0.7, 0.3], seed=3)
+    # a split by key hash stays the same however the rows are ordered
+    bucket = F.pmod(F.xxhash64("review_id"), F.lit(10))
+    train, test = labelled.where(bucket < 7), labelled.where(bucket >= 7)
     model = train_sentiment(reviews.join(train.select("review_id"), "review_id", "left_semi"))
     scored = score_sentiment(model, test.select("review_id", "review_text"))
     agree = scored.join(test, "review_id").select(
         F.avg(((F.col("sentiment") == "positive").cast("double") == F.col("label")).cast("double"))).first()[0]
-    assert agree >= 0.8
+    assert agree >= 0.8, agree
 
 
 def test_churn_scores_rank_churners_first(spark, data_root):

@@ -56,7 +56,7 @@ def churn_risk_scores(customers: DataFrame, orders: DataFrame, as_of: Column,
     """customer_id, churn_score for current customers with an order on or before the cutoff."""
     cutoff = F.add_months(as_of, -HORIZON_MONTHS)
     known = customers.select("customer_id")
-    # every snapshot reads the same orders: pin them once (reliable checkpoint, not executor memory)
+    # every snapshot reads the same orders: pin them once in the shared checkpoint folder
     orders = orders.select("customer_id", "order_date", "order_amount").checkpoint(eager=True)
     training = None
     for step in range(1, history + 1):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -17,11 +17,9 @@ ETL_REPORT = "table_name string, rows_read bigint, rows_written bigint, error st
 
 
 def _load_one(raw: DataFrame, table: str, target: str) -> tuple[int, int]:
-    """Clean and write one table; rows read and written are observed during the write."""
-    read = Observation(f"read_{table}")
-    cleaned = clean_table(raw.observe(read, F.count(F.lit(1)).alias("rows")), table)
-    _, written = write_table(cleaned, target, table, count_rows=True)
-    return int(read.get["rows"]), written
+    """Clean and write one table; return rows read and rows in the committed table."""
+    _, written = write_table(clean_table(raw, table), target, table, count_rows=True)
+    return raw.count(), written
 
 
 def run_retail_etl(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> DataFrame:

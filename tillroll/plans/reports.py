@@ -21,8 +21,8 @@ ORDER_HEADER = ["order_id", "order_date", "customer_id", "order_amount"]
 LINE_VALUE = ["order_id", "product_id", "quantity", "unit_price"]
 
 
-def _orders(d: RetailData, columns: list[str] = ORDER_HEADER) -> DataFrame:
-    return d.current("orders", columns)
+def _orders(d: RetailData, columns: list[str] = ORDER_HEADER, reuse: bool = False) -> DataFrame:
+    return d.current("orders", columns, reuse)
 
 
 def _lines(d: RetailData, columns: list[str] = LINE_VALUE) -> DataFrame:
@@ -51,7 +51,7 @@ def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def churned_customers(spark: SparkSession, folder: str, as_of: str | Column | None = None,
                       months: int = 3) -> DataFrame:
-    orders = _orders(RetailData(spark, folder), ["order_id", "customer_id", "order_date"])
+    orders = _orders(RetailData(spark, folder), ["order_id", "customer_id", "order_date"], reuse=as_of is None)
     return customers.churned_customers(orders, as_of_date(orders, as_of), months)
 
 
@@ -61,7 +61,7 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, folder: str, as_of: str | Column | None = None) -> DataFrame:
     d = RetailData(spark, folder)
-    orders = _orders(d)
+    orders = _orders(d, reuse=as_of is None)
     return customers.customer_rfm(d.current("customers", ["customer_id", "name"]), orders,
                                   as_of_date(orders, as_of))
 
@@ -92,8 +92,8 @@ def lifetime_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, folder: str, as_of: str | Column | None = None) -> DataFrame:
     d = RetailData(spark, folder)
-    people = d.current("customers", ["customer_id", "name", "email", "country", "signup_date"])
-    orders = _orders(d)
+    people = d.current("customers", ["customer_id", "name", "email", "country", "signup_date"], reuse=True)
+    orders = _orders(d, reuse=True)
     clv = customers.customer_lifetime_value(people, orders, _lines(d))
     segments = customers.rfm_segments(customers.customer_rfm(people, orders, as_of_date(orders, as_of)))
     rated = d.current("reviews", ["review_id", "customer_id", "rating"])
@@ -151,7 +151,7 @@ def payment_share(spark: SparkSession, folder: str, method: str = "COD") -> Data
 
 
 def revenue_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
-    orders = _orders(RetailData(spark, folder), ["order_id", "payment_method", "order_amount"])
+    orders = _orders(RetailData(spark, folder), ["order_id", "payment_method", "order_amount"], reuse=True)
     return revenue.revenue_by_payment_method(orders)
 
 
@@ -218,7 +218,8 @@ def monthly_review_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- statistics --------------------------------------------------------------------
 
 def order_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    return statistics.order_statistics(_orders(RetailData(spark, folder), ["order_id", "customer_id", "order_amount"]))
+    orders = _orders(RetailData(spark, folder), ["order_id", "customer_id", "order_amount"], reuse=True)
+    return statistics.order_statistics(orders)
 
 
 def approx_order_amount_median(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_table
 from tillroll.operators.current import current_from_raw
+from tillroll.session import checkpoint_root
 from tillroll.sources.raw import read_raw
 
 
@@ -20,6 +21,7 @@ class RetailData:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        checkpoint_root(spark)
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.folder, table)
@@ -27,5 +29,13 @@ class RetailData:
     def clean(self, table: str) -> DataFrame:
         return clean_table(self.raw(table), table)
 
-    def current(self, table: str, columns: list[str] | None = None) -> DataFrame:
-        return current_from_raw(self.raw(table), table, columns)
+    def current(self, table: str, columns: list[str] | None = None, reuse: bool = False) -> DataFrame:
+        """The current table; ``reuse`` pins it once with a reliable checkpoint.
+
+        Pin a table a job reads more than once (a report plus its reporting
+        date, or several aggregates of the same orders): the merge shuffle then
+        runs once, and the pinned rows live in the shared checkpoint folder, so
+        a lost executor costs no recomputation from the raw extracts.
+        """
+        df = current_from_raw(self.raw(table), table, columns)
+        return df.checkpoint(eager=True) if reuse else df

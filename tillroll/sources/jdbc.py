@@ -10,7 +10,7 @@ database; writes use Spark's batched inserts, one connection per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -40,11 +40,11 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], url: str,
             if longest > schemas.IDENTIFIER_MAX_LENGTH:
                 raise ValueError(f"identifier of {longest} characters exceeds "
                                  f"VARCHAR({schemas.IDENTIFIER_MAX_LENGTH})")
-            seen = Observation(f"export_{name}")
             options = {**properties, "createTableColumnTypes": identifier_types(df),
                        "batchsize": str(batch_size), "truncate": "false"}
-            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.jdbc(url, name, "overwrite", options)
-            report.append((name, int(seen.get["rows"]), None))
+            df.write.jdbc(url, name, "overwrite", options)
+            written = df.sparkSession.read.jdbc(url, name, properties=properties).count()
+            report.append((name, written, None))
         except Exception as exc:
             report.append((name, None, f"{type(exc).__name__}: {exc}"[:2000]))
     return spark.createDataFrame(report, EXPORT_REPORT)

@@ -18,7 +18,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MARKER = "_SUCCESS"
 
@@ -67,14 +66,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 def write_table(df: DataFrame, root: str, name: str, count_rows: bool = False) -> tuple[str, int | None]:
     """Write ``df`` as a new version of table ``name``; return its path and, if asked, its row count.
 
-    The count is observed while writing, so the rows are not computed twice.
+    The count is taken from the committed version itself (Parquet footers),
+    so it reports what readers will see.
     """
     path = f"{table_path(root, name)}/{_new_version()}"
+    df.write.mode("errorifexists").parquet(path)
     if not count_rows:
-        df.write.mode("errorifexists").parquet(path)
         return path, None
-    from pyspark.sql import Observation
-
-    seen = Observation(f"write_{name}_{uuid.uuid4().hex[:6]}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return path, int(seen.get["rows"])
+    return path, df.sparkSession.read.parquet(path).count()
