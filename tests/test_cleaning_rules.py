@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
@@ -88,3 +89,24 @@ def test_customer_rules_and_name_backfill(spark):
     got = [(r.name, r.email, r.gender) for r in clean_customers(raw).orderBy("src_line").collect()]
     assert got == [("ann.lee", "ann.lee@example.com", None), ("nobody", "nobody", "unknown"),
                    ("", "@x.org", "F"), (None, None, None), ("Bo", "b@x.org", None)]
+
+
+def test_generic_table_operators(spark):
+    from pyspark.sql import types as T
+
+    from tillroll.operators.cleaning import fill_numeric, normalize_missing, retype_column, strip_strings
+    from tillroll.sources.raw import apply_schema
+
+    df = spark.createDataFrame([(" NA ", " x ", None, "1"), ("nan", "y", 2.5, "x")],
+                               "country string, note string, amount double, n string")
+    stripped = strip_strings(df)
+    assert [r.country for r in stripped.collect()] == ["NA", "nan"]
+    kept = normalize_missing(stripped, per_column={"country": ["nan"]})
+    assert [r.country for r in kept.collect()] == ["NA", None]
+    assert [r.amount for r in fill_numeric(df).collect()] == [0.0, 2.5]
+    typed = apply_schema(df, T.StructType([T.StructField("n", T.IntegerType()),
+                                           T.StructField("extra", T.DateType())]), keep_unknown=False)
+    assert typed.columns == ["n", "extra"] and [r.n for r in typed.collect()] == [1, None]
+    assert retype_column(df.where(F.col("n") == "1"), "n", "int").first().n == 1
+    with pytest.raises(Exception):
+        retype_column(df, "n", "int").collect()

@@ -36,6 +36,39 @@ def _replace(df: DataFrame, changes: dict[str, Column]) -> DataFrame:
 
 # --- generic rules -----------------------------------------------------------
 
+def _string_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+
+
+def strip_strings(df: DataFrame) -> DataFrame:
+    """Trim leading and trailing white space of any kind from every text column."""
+    return _replace(df, {c: strip_text(F.col(c)) for c in _string_columns(df)})
+
+
+def normalize_missing(df: DataFrame, tokens: list[str] | None = None,
+                      per_column: dict[str, list[str]] | None = None) -> DataFrame:
+    """Null out missing-value spellings in every text column.
+
+    ``per_column`` overrides the token list for single columns, for example
+    to keep 'NA' where it is a real country code.
+    """
+    overrides = per_column or {}
+    return _replace(df, {c: null_missing_token(F.col(c), overrides.get(c, tokens))
+                         for c in _string_columns(df)})
+
+
+def fill_numeric(df: DataFrame, value: int = 0, exclude: Iterable[str] = ()) -> DataFrame:
+    """Fill nulls (and NaN) in numeric columns with ``value``, except ``exclude``."""
+    skip = set(exclude)
+    numeric = [f.name for f in df.schema.fields if f.name not in skip and f.dataType.typeName() in
+               ("integer", "long", "short", "byte", "float", "double", "decimal")]
+    return df.na.fill(value, numeric) if numeric else df
+
+
+def retype_column(df: DataFrame, column: str, dtype: str) -> DataFrame:
+    """Change a column's type with a strict cast: a value that does not convert raises."""
+    return _replace(df, {column: F.col(column).cast(dtype)})
+
 def apply_text_rule(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Trim white space and null out missing-value spellings in ``columns``."""
     return _replace(df, {c: clean_text(F.col(c)) for c in columns})

@@ -29,3 +29,16 @@ def read_csv_extracts(spark: SparkSession, folder: str, table: str, multiline: b
           .option("mode", "FAILFAST")
           .csv(folder))
     return df.select(*schema.fieldNames(), F.col("_metadata.file_name").alias("src_file"))
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, multiline: bool = False) -> DataFrame:
+    """Read CSV files with a header; with no ``schema`` the column types are inferred.
+
+    Inference costs an extra pass over the files and guesses per column, so
+    declared schemas are preferred for recurring loads. Quoted fields may hold
+    commas and doubled quotes; set ``multiline`` when they also hold line breaks.
+    """
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("multiLine", multiline))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
