@@ -45,16 +45,17 @@ FOREIGN_KEYS = [
 def check_foreign_keys(current: dict[str, DataFrame]) -> DataFrame:
     """Current child rows whose non-null reference matches no current parent key.
 
-    A left anti join per relation; adaptive execution broadcasts a small
-    parent and splits a child partition dominated by one hot reference.
+    The distinct references are checked first (a map-side distinct, so a hot
+    reference such as a shared guest account is one row), and only the child
+    rows holding a missing reference are then fetched with a semi join.
     """
     frames = []
     for relation, child, ref, parent in FOREIGN_KEYS:
         child_key = schemas.KEYS[child]
         keys = current[parent].select(F.col(schemas.KEYS[parent]).alias(ref))
-        orphans = (current[child].where(F.col(ref).isNotNull())
-                   .select(child_key, ref)
-                   .join(keys, ref, "left_anti"))
+        rows = current[child].where(F.col(ref).isNotNull()).select(child_key, ref)
+        missing = rows.select(ref).distinct().join(keys, ref, "left_anti")
+        orphans = rows.join(missing, ref, "left_semi")
         frames.append(orphans.select(F.lit(relation).alias("relation"),
                                      F.col(child_key).alias("child_key"),
                                      F.col(ref).alias("missing_key")))

@@ -309,7 +309,7 @@ def _texted_sql(table: str) -> str:
     return f"t_{table} AS (SELECT {cols}, src_file, src_line, extracted_at FROM raw_{table})"
 
 
-_LINEAGE_SQL = "src_file, CAST(src_line AS BIGINT) AS src_line, extracted_at"
+_LINEAGE_SQL = "src_file, CAST(src_line AS BIGINT) AS src_line, CAST(extracted_at AS TIMESTAMP) AS extracted_at"
 
 CLEAN_TABLES_SQL = {
     "customers": _texted_sql("customers") + f""",
