@@ -20,18 +20,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_root, shuffle_partitions
+from tillroll.session import checkpoint_root
 
 PART = "_range_part"
 
 
 def pin_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
-    """Range-partition ``df`` on ``order`` and checkpoint it with its partition id."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or shuffle_partitions(spark)
-    ranged = df.repartitionByRange(n, *order).withColumn(PART, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    """Range-partition ``df`` on ``order`` and checkpoint it with its partition id.
+
+    Without an explicit ``partitions`` the range count follows
+    ``spark.sql.shuffle.partitions`` and adaptive execution may merge
+    neighbouring ranges to its advisory partition size; merged partitions are
+    still contiguous and in order, which is all the offsets need.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return ranged.withColumn(PART, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _offsets(summary: DataFrame) -> DataFrame:
