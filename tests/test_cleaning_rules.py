@@ -110,3 +110,12 @@ def test_generic_table_operators(spark):
     assert retype_column(df.where(F.col("n") == "1"), "n", "int").first().n == 1
     with pytest.raises(Exception):
         retype_column(df, "n", "int").collect()
+
+
+def test_identifier_zeros_and_rating_operator(spark):
+    from tillroll.operators.cleaning import coerce_rating, normalize_identifiers
+
+    df = spark.createDataFrame([(" 007 ", " 4.5 ")], "order_id string, rating string")
+    assert normalize_identifiers(df).first().order_id == "7"
+    assert normalize_identifiers(df, keep_zeros=True).first().order_id == "007"
+    assert coerce_rating(df).first().rating == 4.5

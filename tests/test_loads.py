@@ -64,3 +64,11 @@ def test_export_reports_long_identifiers_and_failures_per_table(spark, small):
         spark, tables, "jdbc:unreachable://nowhere/none", {"user": "none"}).collect()}
     assert "VARCHAR(50)" in report["order_items"].error
     assert report["customers"].rows_written is None and report["customers"].error
+
+
+def test_report_views_can_be_dropped(spark, small):
+    from tillroll.plans.loads import REPORT_VIEWS, drop_report_views
+
+    publish_report_views(spark, small).collect()
+    drop_report_views(spark)
+    assert not any(spark.catalog.tableExists(name) for name in REPORT_VIEWS)

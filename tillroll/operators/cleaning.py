@@ -74,9 +74,13 @@ def apply_text_rule(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return _replace(df, {c: clean_text(F.col(c)) for c in columns})
 
 
-def normalize_identifiers(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def normalize_identifiers(df: DataFrame, columns: Iterable[str] | None = None,
+                          keep_zeros: bool = False) -> DataFrame:
+    """Identifier columns as trimmed text; numeric keys lose leading zeros unless ``keep_zeros``."""
     cols = [c for c in (columns or schemas.IDENTIFIERS) if c in df.columns]
-    return _replace(df, {c: normalize_identifier(F.col(c)) for c in cols})
+    if keep_zeros:
+        return _replace(df, {c: strip_text(F.col(c).cast("string")) for c in cols})
+    return _replace(df, {c: normalize_identifier(strip_text(F.col(c).cast("string"))) for c in cols})
 
 
 def parse_dates(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -161,6 +165,11 @@ def backfill_names(df: DataFrame) -> DataFrame:
     return _replace(df, {"name": backfilled_name(F.col("name"), F.col("email"))})
 
 
+def coerce_rating(df: DataFrame) -> DataFrame:
+    """Rating text → number; missing spellings and junk ('five', '4d') → null, never 0."""
+    return _replace(df, {"rating": parse_number(null_missing_token(strip_text(F.col("rating"))))})
+
+
 def fill_review_text(df: DataFrame) -> DataFrame:
     return _replace(df, {"review_text": F.coalesce(F.col("review_text"), F.lit(""))})
 

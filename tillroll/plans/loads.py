@@ -81,6 +81,12 @@ def publish_report_views(spark: SparkSession, folder: str, as_of=None) -> DataFr
     return result
 
 
+def drop_report_views(spark: SparkSession) -> None:
+    """Drop the dashboard views, for example before their tables are reloaded."""
+    for name in REPORT_VIEWS:
+        spark.catalog.dropTempView(name)
+
+
 def publish_report_views_job(spark: SparkSession, folder: str) -> DataFrame:
     return publish_report_views(spark, folder)
 
