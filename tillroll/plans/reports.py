@@ -19,6 +19,7 @@ from tillroll.plans.warehouse import RetailData
 
 ORDER_HEADER = ["order_id", "order_date", "customer_id", "order_amount"]
 LINE_VALUE = ["order_id", "product_id", "quantity", "unit_price"]
+LINE_REVENUE = ["order_id", "quantity", "unit_price"]
 
 
 def _orders(d: RetailData, columns: list[str] = ORDER_HEADER, reuse: bool = False) -> DataFrame:
@@ -38,7 +39,7 @@ def _products(d: RetailData) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     d = RetailData(spark, folder)
     return customers.customer_lifetime_value(
-        d.current("customers", ["customer_id"]), _orders(d, ["order_id", "customer_id"]), _lines(d))
+        d.current("customers", ["customer_id"]), _orders(d, ["order_id", "customer_id"]), _lines(d, LINE_REVENUE))
 
 
 def repeat_buyer_pct(spark: SparkSession, folder: str, more_than: int = 3) -> DataFrame:
@@ -94,7 +95,7 @@ def customer_360(spark: SparkSession, folder: str, as_of: str | Column | None =
     d = RetailData(spark, folder)
     people = d.current("customers", ["customer_id", "name", "email", "country", "signup_date"], reuse=True)
     orders = _orders(d, reuse=True)
-    clv = customers.customer_lifetime_value(people, orders, _lines(d))
+    clv = customers.customer_lifetime_value(people, orders, _lines(d, LINE_REVENUE))
     segments = customers.rfm_segments(customers.customer_rfm(people, orders, as_of_date(orders, as_of)))
     rated = d.current("reviews", ["review_id", "customer_id", "rating"])
     return customers.customer_360(people, orders, clv, rated, segments)
@@ -104,7 +105,7 @@ def customer_360(spark: SparkSession, folder: str, as_of: str | Column | None =
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     d = RetailData(spark, folder)
-    return revenue.monthly_revenue(_orders(d, ["order_id", "order_date"]), _lines(d))
+    return revenue.monthly_revenue(_orders(d, ["order_id", "order_date"]), _lines(d, LINE_REVENUE))
 
 
 def revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,12 +120,12 @@ def aov_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def aov_by_region(spark: SparkSession, folder: str) -> DataFrame:
     d = RetailData(spark, folder)
     return revenue.aov_by_region(d.current("customers", ["customer_id", "country"]),
-                                 _orders(d, ["order_id", "customer_id"]), _lines(d))
+                                 _orders(d, ["order_id", "customer_id"]), _lines(d, LINE_REVENUE))
 
 
 def aov_by_customer_type(spark: SparkSession, folder: str, more_than: int = 3) -> DataFrame:
     d = RetailData(spark, folder)
-    return revenue.aov_by_customer_type(_orders(d, ["order_id", "customer_id"]), _lines(d), more_than)
+    return revenue.aov_by_customer_type(_orders(d, ["order_id", "customer_id"]), _lines(d, LINE_REVENUE), more_than)
 
 
 def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,12 +135,12 @@ def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
     d = RetailData(spark, folder)
-    return revenue.new_vs_returning_revenue(_orders(d, ["order_id", "order_date", "customer_id"]), _lines(d))
+    return revenue.new_vs_returning_revenue(_orders(d, ["order_id", "order_date", "customer_id"]), _lines(d, LINE_REVENUE))
 
 
 def daily_sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
     d = RetailData(spark, folder)
-    return revenue.daily_sales_kpis(_orders(d), _lines(d))
+    return revenue.daily_sales_kpis(_orders(d), _lines(d, LINE_REVENUE))
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +163,7 @@ def order_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     d = RetailData(spark, folder)
-    return revenue.order_amount_reconciliation(_orders(d, ["order_id", "order_amount"]), _lines(d))
+    return revenue.order_amount_reconciliation(_orders(d, ["order_id", "order_amount"]), _lines(d, LINE_REVENUE))
 
 
 # --- products ----------------------------------------------------------------------
