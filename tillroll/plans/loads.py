@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,25 +25,32 @@ def _load_one(raw: DataFrame, table: str, target: str) -> tuple[int, int]:
     return raw.count(), written
 
 
-def run_retail_etl(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> DataFrame:
+def run_retail_etl(spark: SparkSession, raw: dict[str, DataFrame], target: str,
+                   parallel: bool = True) -> DataFrame:
     """Clean and load every raw table into ``target``, one new table version each.
 
-    A table's failure is reported and the remaining tables are still loaded.
-    Each write is all or nothing for readers (see ``sources.tables``), so a
-    stopped run can simply be started again: it writes complete new versions
-    and reports the same counts. The report is one row per table.
+    The tables are independent, so their jobs are submitted together from a
+    small thread pool and share the cluster. A table's failure is reported and
+    the remaining tables are still loaded. Each write is all or nothing for
+    readers (see ``sources.tables``), so a stopped run can simply be started
+    again: it writes complete new versions and reports the same counts. The
+    report is one row per table, in a fixed order.
     """
-    report = []
-    for table in schemas.TABLES:
+    def load(table: str) -> tuple:
         try:
             rows_read, rows_written = _load_one(raw[table], table, target)
-            report.append((table, rows_read, rows_written, None))
+            return table, rows_read, rows_written, None
         except Exception as exc:
             try:
                 rows_read = raw[table].count()
             except Exception:
                 rows_read = None
-            report.append((table, rows_read, None, f"{type(exc).__name__}: {exc}"[:2000] or "failed"))
+            return table, rows_read, None, f"{type(exc).__name__}: {exc}"[:2000] or "failed"
+
+    # threads inherit the caller's job group and properties, so cancelling the caller stops them too
+    task = inheritable_thread_target(spark)(load)
+    with ThreadPoolExecutor(max_workers=len(schemas.TABLES) if parallel else 1) as pool:
+        report = list(pool.map(task, schemas.TABLES))
     return spark.createDataFrame(report, ETL_REPORT)
 
 
