@@ -58,11 +58,6 @@ def run_retail_etl_job(spark: SparkSession, folder: str, target: str | None = No
     return run_retail_etl(spark, read_raw_tables(spark, folder), target or scratch_folder(spark, "retail-etl"))
 
 
-def loaded_table(spark: SparkSession, target: str, table: str) -> DataFrame | None:
-    """The newest loaded version of a cleaned table, as a reader sees it."""
-    return read_table(spark, target, table)
-
-
 # --- report views ----------------------------------------------------------------
 
 REPORT_VIEWS = ("vw_statics", "vw_customer_rfm", "vw_top_customers", "vw_productcust", "vw_cohort_retention")
