@@ -114,8 +114,8 @@ def incremental_load(spark: SparkSession, raw: dict[str, DataFrame], state: str,
     before is skipped. Returns files loaded and current rows per table.
     """
     log = read_table(spark, state, LOADED_FILES)
-    new_files = []
-    for table in schemas.TABLES:
+
+    def merge_table(table: str) -> DataFrame:
         rows = raw[table]
         if until is not None:
             rows = rows.where(F.col("extracted_at") <= F.lit(until).cast("timestamp"))
@@ -125,7 +125,11 @@ def incremental_load(spark: SparkSession, raw: dict[str, DataFrame], state: str,
         current = read_table(spark, state, f"current_{table}")
         merged = merge_into_current(current, clean_table(rows, table), schemas.KEYS[table])
         write_table(merged, state, f"current_{table}")
-        new_files.append(rows.select(F.lit(table).alias("table_name"), "src_file").distinct())
+        return rows.select(F.lit(table).alias("table_name"), "src_file").distinct()
+
+    # the five merges are independent jobs; the log is extended only after all of them are written
+    with ThreadPoolExecutor(max_workers=len(schemas.TABLES)) as pool:
+        new_files = list(pool.map(inheritable_thread_target(spark)(merge_table), schemas.TABLES))
     added = new_files[0]
     for more in new_files[1:]:
         added = added.unionByName(more)
