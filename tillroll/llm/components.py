@@ -1,0 +1,33 @@
+"""Connected components of a graph given by its links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _pinned(links: DataFrame) -> tuple[DataFrame, tuple]:
+    links = links.where("id != root").distinct().checkpoint()
+    return links, tuple(links.agg(F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """One row (id, root) for every linked id but the smallest of its component, which is the root.
+
+    `links` has two id columns, in any order. Each round hangs every node's larger neighbours, then its smaller
+    ones, on the smallest id next to it, so paths shrink by half or more and hubs only ever pass on one minimum.
+    It ends when a round changes nothing. Rounds are cut off by reliable checkpoints.
+    """
+    one, two = links.columns
+    links, state = _pinned(links.select(F.greatest(one, two).alias("id"), F.least(one, two).alias("root")))
+    while state[0]:
+        both = links.unionAll(links.select(F.col("root").alias("id"), F.col("id").alias("root"))).toDF("id", "other")
+        least = both.groupBy("id").agg(F.least("id", F.min("other")).alias("root"))
+        large = both.where("other > id").join(least, "id").select(F.col("other").alias("id"), "root").distinct()
+        lowest = large.groupBy("id").agg(F.min("root").alias("low"))
+        small = large.join(lowest, "id").select(F.col("root").alias("id"), F.col("low").alias("root"))
+        links, now = _pinned(small.unionAll(lowest))
+        if now == state:
+            break
+        state = now
+    return links
