@@ -130,9 +130,8 @@ def shingle_sets(documents: DataFrame, size: int, doc_id: str = "doc_id", text:
     return _fold_ids(documents, doc_id, text).mapInArrow(describe, ", ".join(f"{name} long" for name in names))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (first, doc_id) whose shingle sets reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct()
+def _member_sets(members: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Whole shingle sets (doc_id, shingles) of some documents."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -141,8 +140,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "shingles"])
 
-    held = texts.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>").checkpoint()
-    both = pairs.join(held, "doc_id").join(held.select(F.col("doc_id").alias("first"), F.col("shingles").alias("others")), "first")
+    return texts.join(members, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>").checkpoint()
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (first, doc_id) whose shingle sets reach the threshold."""
+    both = pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("first"), F.col("shingles").alias("others")), "first")
     common = F.size(F.array_intersect("shingles", "others"))
     return both.where(common * 100 >= (F.size("shingles") + F.size("others") - common) * percent).select("first", "doc_id")
 
@@ -173,7 +176,8 @@ def group_similar(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     met = met.join(twins, "doc_id", "left").select("key", "first", own)
     met = met.join(twins.toDF("first", "own"), "first", "left").select("key", F.coalesce("own", "first").alias("first"), "doc_id")
     met = met.where("first != doc_id").distinct().checkpoint()
-    links = _similar(met.select("first", "doc_id").distinct(), texts, size, percent)
+    whole = _member_sets(met.select(F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct(), texts, size)
+    links = _similar(met.select("first", "doc_id").distinct(), whole, percent)
     roots = connected_components(links)
 
     crowded = met.groupBy("key").agg(F.count("*").alias("others")).where("others > 1").select("key")
@@ -183,7 +187,7 @@ def group_similar(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     members = members.join(apart, "key", "left_semi").join(known.drop("digest", "digest2"), "doc_id").checkpoint()
     rest = members.alias("x").join(members.alias("y"), F.expr("x.key = y.key and x.doc_id < y.doc_id and x.root != y.root") & _may_be_similar(percent))
     rest = rest.select(F.col("x.doc_id").alias("first"), F.col("y.doc_id").alias("doc_id")).distinct().join(met.select("first", "doc_id"), ["first", "doc_id"], "left_anti").checkpoint()
-    late = _similar(rest, texts, size, percent) if rest.take(1) else rest
+    late = _similar(rest, whole, percent) if rest.take(1) else rest
     roots = connected_components(roots.toDF("doc_id", "first").unionByName(late).unionByName(twins.toDF("doc_id", "first")))
     answer = sets.select("doc_id", "n_shingles").join(roots.toDF("doc_id", "root"), "doc_id", "left")
     return answer.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
