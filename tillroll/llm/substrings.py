@@ -174,7 +174,8 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                 for part in slices(iter([batch.set_column(1, "text", texts)]), "text"):
                     yield _lookups(part, size)
 
-    found = held.select("doc_id", "text").join(known, "doc_id").mapInArrow(look_up, "hash long, proof int, doc_id long, start int")
+    # All columns stay in this join too, so that both joins share one shuffle of the packed texts.
+    found = held.join(known, "doc_id").mapInArrow(look_up, "hash long, proof int, doc_id long, start int")
     copies = _copied(found).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "source_id", "source_start"))).alias("copies"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
