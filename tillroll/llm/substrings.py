@@ -18,9 +18,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import Words, slices, split_words, windows, with_fields
+from tillroll.llm.words import Words, mix, slices, split_words, windows, with_fields
 
 _RUN = 8
+_LOOKUP = ["hash", "proof", "doc_id", "start", "source_id", "source_start"]
 _FACTORS = "array<struct<start:int,words:int,source_id:bigint,source_start:int>>"
 
 
@@ -95,13 +96,12 @@ def _recurring(anchors: DataFrame) -> DataFrame:
 
 
 def _copied(lookups: DataFrame) -> DataFrame:
-    """Windows that begin earlier too, with the earliest place: the first row of each hash in corpus order."""
-    names = ["hash", "proof", "doc_id", "start"]
+    """Windows that begin earlier too, with where: the first row of each hash in corpus order, or the place found before."""
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, source = None, None
         for batch in batches:
-            hashes, proofs, ids, starts = (batch.column(x).to_numpy() for x in names)
+            hashes, proofs, ids, starts, near_ids, near_starts = (batch.column(x).to_numpy() for x in _LOOKUP)
             if not len(hashes):
                 continue
             new = np.ones(len(hashes), bool)
@@ -110,10 +110,12 @@ def _copied(lookups: DataFrame) -> DataFrame:
             begins = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
             source_ids, source_starts = (np.where(begins >= 0, x[begins], source[at] if source else 0) for at, x in enumerate((ids, starts)))
             last, source = (hashes[-1], proofs[-1]), (source_ids[-1], source_starts[-1])
+            near = proofs < 0
+            source_ids, source_starts = np.where(near, near_ids, source_ids), np.where(near, near_starts, source_starts)
             kept = (source_ids != ids) | (source_starts != starts)
             yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (ids, starts, source_ids, source_starts)], ["doc_id", "start", "source_id", "source_start"])
 
-    return lookups.repartition("hash").sortWithinPartitions(*names).mapInArrow(copy, "doc_id long, start int, source_id long, source_start int")
+    return lookups.repartition("hash").sortWithinPartitions(*_LOOKUP[:4]).mapInArrow(copy, "doc_id long, start int, source_id long, source_start int")
 
 
 def _factors(copies: np.ndarray, size: int) -> list[dict]:
@@ -175,7 +177,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                     yield _lookups(part, size)
 
     # All columns stay in this join too, so that both joins share one shuffle of the packed texts.
-    found = held.join(known, "doc_id").mapInArrow(look_up, "hash long, proof int, doc_id long, start int")
+    found = held.join(known, "doc_id").mapInArrow(look_up, "hash long, proof int, doc_id long, start int, source_id long, source_start int")
     copies = _copied(found).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "source_id", "source_start"))).alias("copies"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +192,11 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 
 def _lookups(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
-    """Hash and place of each window whose anchor recurs; a part of the anchor proves equal hashes."""
+    """Hash and place of each window whose anchor recurs; a part of the anchor proves equal hashes.
+
+    A window that these texts hold several times is looked up once. The others are copies whatever the look-up
+    says: they carry their source, a proof of -1 and a hash that spreads them evenly.
+    """
     words = split_words(batch.column("text"))
     starts, hashes, anchors = _anchors(words, size)
     cuts = np.searchsorted(starts, words.firsts)
@@ -200,8 +206,16 @@ def _lookups(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     kept = np.concatenate([np.isin(anchors[a:b], own) for a, b, own in zip(cuts[:-1], cuts[1:], np.split(flat, ends[:-1]))])
     owners = words.owners[starts[kept]]
     proofs = (anchors[kept] & np.uint64(0x7FFFFFFF)).astype(np.int32)
-    values = [hashes[kept].view(np.int64), proofs, batch.column("doc_id").to_numpy()[owners], (starts[kept] - words.firsts[owners]).astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in values], ["hash", "proof", "doc_id", "start"])
+    hashes, ids, starts = hashes[kept], batch.column("doc_id").to_numpy()[owners], (starts[kept] - words.firsts[owners]).astype(np.int32)
+    order = np.lexsort((starts, ids, proofs, hashes))
+    hashes, proofs, ids, starts = (x[order] for x in (hashes, proofs, ids, starts))
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (proofs[1:] != proofs[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    near = (ids != ids[first]) | (starts != starts[first])
+    spread = mix(hashes + np.arange(len(hashes), dtype=np.uint64))
+    values = [np.where(near, spread, hashes).view(np.int64), np.where(near, -1, proofs).astype(np.int32), ids, starts, np.where(near, ids[first], 0), np.where(near, starts[first], 0).astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in values], _LOOKUP)
 
 
 def _cut(batch: pa.RecordBatch, unpack: zstandard.ZstdDecompressor, size: int) -> pa.RecordBatch:
