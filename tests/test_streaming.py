@@ -1,15 +1,19 @@
 """Streams equal the batch results whatever the file order, batch size and restarts."""
 
+import datetime as dt
 import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
+from tillroll import schemas
 from tillroll.operators.cleaning import clean_table
 from tillroll.operators.current import current_table
 from tillroll.plans import revenue
 from tillroll.sources.raw import read_raw
+from tillroll.streaming import upserts
 from tillroll.streaming.upserts import stream_rollup, stream_to_current
 
 from helpers import rows_of
@@ -54,3 +58,50 @@ def test_monthly_revenue_stream_withdraws_replaced_versions(spark, small, scratc
     want = revenue.monthly_revenue(current_table(clean_table(orders, "orders"), "orders"),
                                    current_table(clean_table(lines, "order_items"), "order_items"))
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+@pytest.mark.parametrize("writes", range(1, 6))
+def test_a_batch_stopped_after_any_write_corrects_the_old_month(spark, scratch, monkeypatch, writes):
+    """Order 1 moves from January to February, and line b from order 2 (March) to order 1. Rows are made up."""
+    def extract(table, day, rows):
+        columns = [*schemas.business_columns(table)]
+        data = [(*row, f"{table}_{day}.csv", at, dt.datetime(2024, 1, day)) for at, row in enumerate(rows, 1)]
+        frame = spark.createDataFrame(data, [*columns, "src_file", "src_line", "extracted_at"])
+        typed = frame.select(*(F.col(f.name).cast(f.dataType) for f in schemas.raw_schema(table).fields))
+        typed.coalesce(1).write.mode("append").parquet(os.path.join(scratch, table))
+
+    def order(key, date):
+        return {"order_id": key, "order_date": date, "customer_id": "7", "order_amount": "10.00",
+                "payment_method": "Card", "order_status": "Delivered"}
+
+    def line(key, of):
+        return {"order_item_id": key, "order_id": of, "product_id": "P000001", "quantity": "1", "unit_price": "10.00"}
+
+    def rows(table, *dicts):
+        return [tuple(x[c] for c in schemas.business_columns(table)) for x in dicts]
+
+    def stream():
+        return stream_rollup(spark, os.path.join(scratch, "orders"), os.path.join(scratch, "order_items"),
+                             os.path.join(scratch, "state"), "monthly_revenue")
+
+    extract("orders", 1, rows("orders", order("1", "05/01/2024"), order("2", "05/03/2024")))
+    extract("order_items", 1, rows("order_items", line("11", "1"), line("12", "2")))
+    stream()
+    extract("orders", 2, rows("orders", order("1", "05/02/2024")))
+    extract("order_items", 2, rows("order_items", line("12", "1")))
+    done, write = [], upserts.write_table
+
+    def stopping(*args, **options):
+        result = write(*args, **options)
+        done.append(args[2])
+        if len(done) == writes:
+            raise RuntimeError("stopped for the test")
+        return result
+
+    monkeypatch.setattr(upserts, "write_table", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        stream()
+    assert len(done) == writes
+    monkeypatch.setattr(upserts, "write_table", write)
+    found = {x.month.month: float(x.total_revenue) for x in stream().collect() if x.total_revenue is not None}
+    assert found == {2: 20.0}

@@ -78,6 +78,18 @@ def rounded_ratio(num: Column, den: Column, factor: int = 1, digits: int = 2) ->
     return F.when(d != 0, result)
 
 
+def mean_rating(rating: Column) -> Column:
+    """Mean of decimal numerals, rounded to two places half away from zero; null without any.
+
+    Ratings are exact decimals as long as all of a group stay below 10^12. With a larger one among them the mean
+    is taken in floating point, and is null where it has no place in decimal(38,2).
+    """
+    small = F.when(F.abs(rating.cast("double")) < 1e12, rating.try_cast("decimal(38,6)"))
+    exact = rounded_ratio(F.sum(small), F.count(rating))
+    rough = F.round(F.avg(rating.cast("double")), 2).try_cast("decimal(38,2)")
+    return F.when(F.count(small) == F.count(rating), exact).otherwise(rough)
+
+
 def rounded_ratio_sql(num: str, den: str, factor: int = 1) -> str:
     """DuckDB SQL for round(factor * num / den, 2), half away from zero, in exact integers."""
     n = f"CAST(CAST({num} AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"

@@ -48,18 +48,10 @@ def _distance(center: list[float]) -> Column:
 
 def _nearest(centers: dict[int, list[float]]) -> Column:
     """Label of the nearest centre; the current label wins ties."""
-    own = F.col("cluster")
-    best_label, best_dist = own, F.lit(None).cast("double")
-    own_dist = F.lit(None).cast("double")
-    for label, center in centers.items():
-        own_dist = F.when(own == label, _distance(center)).otherwise(own_dist)
-    best_dist = own_dist
-    for label, center in sorted(centers.items()):
-        d = _distance(center)
-        better = d < best_dist
-        best_label = F.when(better, F.lit(label)).otherwise(best_label)
-        best_dist = F.when(better, d).otherwise(best_dist)
-    return best_label
+    # Structs compare by distance, then by whether the label is another one, then by label.
+    choices = [F.struct(_distance(center).alias("distance"), (F.col("cluster") != label).alias("other"),
+                        F.lit(label).alias("label")) for label, center in centers.items()]
+    return F.array_min(F.array(*choices))["label"]
 
 
 def _means(points: DataFrame) -> dict[int, list[float]]:
@@ -67,7 +59,7 @@ def _means(points: DataFrame) -> dict[int, list[float]]:
     return {r["cluster"]: [r[f] for f in FEATURES] for r in rows}
 
 
-def kmeans_segments(points: DataFrame, k: int = 4, seed: int = 7, max_steps: int = 200) -> DataFrame:
+def kmeans_segments(points: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster label (0 to k - 1) per point, at a Lloyd fixed point."""
     distinct = points.select(*FEATURES).distinct().count()
     if distinct == 0:
@@ -79,7 +71,7 @@ def kmeans_segments(points: DataFrame, k: int = 4, seed: int = 7, max_steps: int
                    predictionCol="cluster").fit(vectors)
     current = model.transform(vectors).select("customer_id", *FEATURES, F.col("cluster").cast("int"))
     current = current.checkpoint(eager=True)
-    for _ in range(max_steps):
+    while True:
         centers = _means(current)
         if len(centers) < clusters:
             current = _split_farthest(current, centers, clusters)

@@ -36,7 +36,7 @@ def sentiment_pipeline(seed: int = 11) -> Pipeline:
         NGram(n=2, inputCol="_words", outputCol="_pairs"),
         SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
         HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << FEATURE_BITS),
-        IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="_tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
 

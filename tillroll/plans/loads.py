@@ -45,7 +45,7 @@ def run_retail_etl(spark: SparkSession, raw: dict[str, DataFrame], target: str,
                 rows_read = raw[table].count()
             except Exception:
                 rows_read = None
-            return table, rows_read, None, f"{type(exc).__name__}: {exc}"[:2000] or "failed"
+            return table, rows_read, None, f"{type(exc).__name__}: {exc}"
 
     # threads inherit the caller's job group and properties, so cancelling the caller stops them too
     task = inheritable_thread_target(spark)(load)

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillroll.plans import cohorts, customers, products, revenue, reviews, statistics
 from tillroll.plans.common import as_of_date
 from tillroll.plans.warehouse import RetailData
+from tillroll.session import scratch_folder
+from tillroll.sources.tables import read_table, write_table
 
 ORDER_HEADER = ["order_id", "order_date", "customer_id", "order_amount"]
 LINE_VALUE = ["order_id", "product_id", "quantity", "unit_price"]
@@ -84,7 +86,8 @@ def pareto_customers(spark: SparkSession, folder: str, fraction: float = 0.1) ->
 
 
 def customer_revenue_deciles(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_revenue_deciles(top_customers(spark, folder))
+    return customers.customer_revenue_deciles(
+        customers.customer_spend(_orders(RetailData(spark, folder), ["order_id", "customer_id", "order_amount"])))
 
 
 def lifetime_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,16 +254,20 @@ def customer_segments_kmeans(spark: SparkSession, folder: str, as_of: str | Colu
     return segments(customer_rfm(spark, folder, as_of), k)
 
 
-def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def review_sentiment(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the sentiment of every review with text as table review_sentiment under ``target``; return it."""
     from tillroll.models.sentiment import review_sentiment as sentiment
 
     d = RetailData(spark, folder)
-    return sentiment(d.current("reviews", ["review_id", "rating", "review_text"]))
+    scores = sentiment(d.current("reviews", ["review_id", "rating", "review_text"], reuse=True))
+    target = target or scratch_folder(spark, "review-sentiment")
+    write_table(scores, target, "review_sentiment")
+    return read_table(spark, target, "review_sentiment")
 
 
 def churn_risk_scores(spark: SparkSession, folder: str, as_of: str | Column | None = None) -> DataFrame:
     from tillroll.models.churn import churn_risk_scores as churn
 
     d = RetailData(spark, folder)
-    orders = _orders(d)
+    orders = _orders(d, reuse=True)
     return churn(d.current("customers", ["customer_id"]), orders, as_of_date(orders, as_of))

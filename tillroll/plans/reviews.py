@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import rounded_ratio
+from tillroll.functions.numbers import mean_rating
 from tillroll.functions.numbers import rounded_ratio_sql as _ratio
 from tillroll.operators.current import CURRENT_TABLES_SQL
 from tillroll.plans.common import month_of
 
 
-def _exact_rating() -> F.Column:
-    """Ratings are decimal numerals; as decimals their means round exactly."""
-    return F.col("rating").cast("decimal(38,6)")
-
-
 def review_rating_by_category(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Reviews and rounded mean rating per category of the reviewed order's products.
 
@@ -30,7 +25,7 @@ def review_rating_by_category(reviews: DataFrame, items: DataFrame, products: Da
     pairs = rated.join(order_categories, "order_id")
     return pairs.groupBy("category").agg(
         F.count(F.lit(1)).alias("reviews"),
-        rounded_ratio(F.sum(_exact_rating()), F.count(F.lit(1))).alias("avg_rating"))
+        mean_rating(F.col("rating")).alias("avg_rating"))
 
 
 def monthly_review_summary(reviews: DataFrame) -> DataFrame:
@@ -38,7 +33,7 @@ def monthly_review_summary(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy(month_of("review_date").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("rating").alias("rated"),
-        rounded_ratio(F.sum(_exact_rating()), F.count("rating")).alias("avg_rating"),
+        mean_rating(F.col("rating")).alias("avg_rating"),
         F.count_if(F.col("review_text") != "").alias("with_text"))
 
 

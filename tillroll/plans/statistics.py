@@ -30,7 +30,7 @@ def order_statistics(orders: DataFrame) -> DataFrame:
         F.min(amount).alias("min_order"),
         rounded_ratio(F.sum(amount), F.count(amount)).alias("avg_order"),
         F.stddev_samp(amount.cast("double")).alias("_std"),
-        F.avg(amount).cast("double").alias("_mean"),
+        F.try_divide(F.sum(amount).cast("double"), F.count(amount)).alias("_mean"),
         round2(F.sum(amount)).alias("total_order_value"),
         F.count("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"))
@@ -48,18 +48,31 @@ def order_statistics(orders: DataFrame) -> DataFrame:
         mode.alias("mode_order"))
 
 
+def _approx_quantiles(df: DataFrame, column: str, quantiles: list[float], accuracy: int) -> DataFrame:
+    """(quantile, value) interpolated between the two neighbouring ranks of a quantile sketch.
+
+    The count is taken first, so that the sketch can be asked for both ranks; the rank error is at most
+    1/accuracy of n. Values are null when there are none.
+    """
+    values = df.select(F.col(column).cast("double").alias("value")).where("value is not null")
+    n = values.count()
+    places = [q * max(n - 1, 0) for q in quantiles]
+    ranks = [(int(place) + step + 0.5) / max(n, 1) for place in places for step in (0, 1)]
+    found = values.agg(F.percentile_approx("value", [min(rank, 1.0) for rank in ranks], accuracy).alias("found"))
+    rows = [F.struct(F.lit(q).alias("quantile"),
+                     (F.col("found")[2 * i] + (F.col("found")[2 * i + 1] - F.col("found")[2 * i]) * F.lit(place % 1))
+                     .alias("value")) for i, (q, place) in enumerate(zip(quantiles, places))]
+    return found.select(F.inline(F.array(*rows)))
+
+
 def approx_order_amount_median(orders: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
     """Approximate median order amount with rank error at most 1/accuracy of n."""
-    return orders.agg(F.percentile_approx(F.col("order_amount").cast("double"), 0.5, accuracy)
-                      .alias("median_order"))
+    return _approx_quantiles(orders, "order_amount", [0.5], accuracy).select(F.col("value").alias("median_order"))
 
 
 def approx_lifetime_value_quantiles(clv: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
     """Approximate deciles 0.1-0.9 of non-null lifetime value, one row per quantile."""
-    qs = [i / 10 for i in range(1, 10)]
-    values = clv.agg(F.percentile_approx(F.col("lifetime_value").cast("double"), qs, accuracy).alias("_v"))
-    return values.select(F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_i", "quantile"),
-                         "_v").select("quantile", F.col("_v")[F.col("_i")].alias("value"))
+    return _approx_quantiles(clv, "lifetime_value", [i / 10 for i in range(1, 10)], accuracy)
 
 
 def approx_monthly_active_customers(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

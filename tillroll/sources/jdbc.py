@@ -46,5 +46,5 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], url: str,
             written = df.sparkSession.read.jdbc(url, name, properties=properties).count()
             report.append((name, written, None))
         except Exception as exc:
-            report.append((name, None, f"{type(exc).__name__}: {exc}"[:2000]))
+            report.append((name, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(report, EXPORT_REPORT)
