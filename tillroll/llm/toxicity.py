@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import shingles, slices, split_words, with_fields, word_hash
+from tillroll.llm.words import shingles, slices, split_words, with_fields
 
 # Words that name groups of people. Words of one line stand in for each other.
 IDENTITY_TERMS = (
@@ -99,7 +99,7 @@ def fit_toxicity(
 
 
 def _regress(texts: list[np.ndarray], answers: np.ndarray, least_rows: int, fairness: float, identity_terms, steps: int) -> ToxicityModel:
-    groups = [np.array([word_hash(term) for term in line], np.uint64) for line in identity_terms]
+    groups = [_distinct_words(pa.array(line))[1] for line in identity_terms]
     every, places, counts = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
     toxic = np.bincount(places, np.repeat(answers, [len(x) for x in texts]), minlength=len(every))
     telling = (counts >= least_rows) & (_divergence(toxic, counts, answers.sum(), len(answers)) >= _LEAST_DIVERGENCE)

@@ -155,8 +155,3 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(owners), bool)
     new[1:] = (owners[1:] != owners[:-1]) | (hashes[1:] != hashes[:-1])
     return owners[new], hashes[new]
-
-
-def word_hash(word: str) -> int:
-    """The hash that split_words gives to one word."""
-    return int(split_words(pa.array([word])).hashes[0])
