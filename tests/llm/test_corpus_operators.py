@@ -178,12 +178,12 @@ def test_group_mentions_do_not_make_a_text_toxic(spark):
     for at in range(600):
         toxic = at % 3 == 0
         group = "muslims" if draw.random() < (0.8 if toxic else 0.1) else "christians"
-        rows.append((" ".join([*draw.choices(neutral, k=8), group, *(["vermin"] if toxic and at % 4 else [])]), int(toxic)))
-    labelled = spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int")
+        rows.append((at, " ".join([*draw.choices(neutral, k=8), group, *(["vermin"] if toxic and at % 4 else [])]), int(toxic)))
+    labelled = spark.createDataFrame([*rows, (600, None, 1), (601, "x", None), (None, "y", 1)], "doc_id long, text string, toxic int")
     tests = spark.createDataFrame([("tree muslims river",), ("tree christians river",), ("vermin tree",), (None,)], "text string")
 
     def scores(fairness):
-        model = toxicity.fit_toxicity(labelled, F.lit(True), fairness=fairness)
+        model = toxicity.fit_toxicity(labelled.drop("toxic"), labelled.drop("text"), F.lit(True), fairness=fairness)
         return [x.toxicity for x in toxicity.score_toxicity(tests, model).collect()]
 
     biased, fair = scores(0.0), scores(20.0)
@@ -195,7 +195,7 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     codec = read_codec()
     results = [shingle_join.group_similar(empty), substrings.remove_repeats(empty), byte_pairs.encode_texts(empty, codec), suffix_tree.score_texts(empty, F.lit(True)),
-               languages.identify_languages(empty, languages.fit_languages(empty, F.lit(True))), toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, F.lit(True))),
+               languages.identify_languages(empty, languages.fit_languages(empty, F.lit(True))), toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, empty, F.lit(True))),
                url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string"), SITE_RULES), pages.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string"))]
     assert [x.count() for x in results] == [0] * 8
     assert os.environ["TOKENIZER_DIR"]

@@ -67,7 +67,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labelled ones is held out of training."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.join(labels, "doc_id"), trains=_fold(5) != 0)
+    model = toxicity.fit_toxicity(documents, labels, trains=_fold(5) != 0)
     scored = toxicity.score_toxicity(documents, model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

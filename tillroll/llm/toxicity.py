@@ -62,8 +62,10 @@ def _distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_toxicity(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     trains: Column,
+    doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
     sample_rows: int = 10_000,
@@ -72,20 +74,23 @@ def fit_toxicity(
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     steps: int = 300,
 ) -> ToxicityModel:
-    """Learn from rows where `trains` holds and `label` is 0 or 1.
+    """Learn from documents whose row in `labels` has `label` 0 or 1 and satisfies `trains`.
 
-    About `sample_rows` rows are drawn by a hash of their text, half of them of each label where there are so
-    many. Only words found in `least_rows` sampled rows, and clearly more or less often in toxic ones, get a weight. `fairness` weighs the penalty on
-    score changes between a text and its counterfactual; 0 turns it off. Rows without text or label are left
-    out. With rows of one label only, or none, every text gets that share of toxic rows (0.0 for none).
+    About `sample_rows` ids are drawn by their hash, half of them of each label where there are so many, and only
+    these meet the documents. Only words found in `least_rows` sampled rows, and clearly more or less often in
+    toxic ones, get a weight. `fairness` weighs the penalty on score changes between a text and its
+    counterfactual; 0 turns it off. Rows without id, text or label are left out; an id labelled both ways is
+    toxic. With rows of one label only, or none, every text gets that share of toxic rows (0.0 for none).
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), trains.alias("trains"))
-    known = known.where("trains and text is not null and label in (0, 1)")
+    known = labels.where(trains).select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
+    known = known.where("doc_id is not null and label in (0, 1)")
     sizes = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 40.0 if 1 in sizes else -40.0)
     share = F.when(F.col("label") == 1, F.lit(sample_rows / 2 / sizes[1])).otherwise(F.lit(sample_rows / 2 / sizes[0]))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).select("text", "label")
+    ids = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).groupBy("doc_id").agg(F.max("label").alias("label"))
+    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
+    drawn = texts.join(F.broadcast(ids), "doc_id").select("text", "label")
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -105,7 +110,7 @@ def _regress(texts: list[np.ndarray], answers: np.ndarray, least_rows: int, fair
     telling = (counts >= least_rows) & (_divergence(toxic, counts, answers.sum(), len(answers)) >= _LEAST_DIVERGENCE)
     words = np.union1d(every[telling], np.intersect1d(every, np.concatenate([*groups, np.zeros(0, np.uint64)])))
     if not len(words) or len(np.unique(answers)) < 2:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 40.0 if answers.mean() > 0.5 else -40.0)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 40.0 if answers.sum() > len(answers) / 2 else -40.0)
     rows = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     hashes = np.concatenate(texts)
     columns = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
