@@ -170,14 +170,15 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for whole in batches:
+            whole = whole.filter(whole.column("anchors").is_valid())
             for begin in range(0, whole.num_rows, 256):
                 batch = whole.slice(begin, 256)
                 texts = pa.array([unpack.decompress(x) for x in batch.column("text").to_pylist()], pa.binary())
                 for part in slices(iter([batch.set_column(1, "text", texts)]), "text"):
                     yield _lookups(part, size)
 
-    # All columns stay in this join too, so that both joins share one shuffle of the packed texts.
-    found = held.join(known, "doc_id").mapInArrow(look_up, "hash long, proof int, doc_id long, start int, source_id long, source_start int")
+    # Both joins are alike, so that they share one shuffle of the packed texts.
+    found = held.join(known, "doc_id", "left").mapInArrow(look_up, "hash long, proof int, doc_id long, start int, source_id long, source_start int")
     copies = _copied(found).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "source_id", "source_start"))).alias("copies"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +196,7 @@ def _lookups(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     """Hash and place of each window whose anchor recurs; a part of the anchor proves equal hashes.
 
     A window that these texts hold several times is looked up once. The others are copies whatever the look-up
-    says: they carry their source, a proof of -1 and a hash that spreads them evenly.
+    says: they carry their source and a proof of -1, and each document's stay together, which packs well.
     """
     words = split_words(batch.column("text"))
     starts, hashes, anchors = _anchors(words, size)
@@ -208,13 +209,13 @@ def _lookups(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     proofs = (anchors[kept] & np.uint64(0x7FFFFFFF)).astype(np.int32)
     hashes, ids, starts = hashes[kept], batch.column("doc_id").to_numpy()[owners], (starts[kept] - words.firsts[owners]).astype(np.int32)
     order = np.lexsort((starts, ids, proofs, hashes))
-    hashes, proofs, ids, starts = (x[order] for x in (hashes, proofs, ids, starts))
     new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (proofs[1:] != proofs[:-1])
-    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    new[1:] = (np.diff(hashes[order].view(np.int64)) != 0) | (np.diff(proofs[order]) != 0)
+    first = np.empty(len(hashes), np.int64)
+    first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
     near = (ids != ids[first]) | (starts != starts[first])
-    spread = mix(hashes + np.arange(len(hashes), dtype=np.uint64))
-    values = [np.where(near, spread, hashes).view(np.int64), np.where(near, -1, proofs).astype(np.int32), ids, starts, np.where(near, ids[first], 0), np.where(near, starts[first], 0).astype(np.int32)]
+    keys = np.where(near, mix(ids.astype(np.uint64)), hashes).view(np.int64)
+    values = [keys, np.where(near, -1, proofs).astype(np.int32), ids, starts, np.where(near, ids[first], 0), np.where(near, starts[first], 0).astype(np.int32)]
     return pa.RecordBatch.from_arrays([pa.array(x) for x in values], _LOOKUP)
 
 
