@@ -77,3 +77,19 @@ def test_worst_products_and_margin(spark):
         ("p1", D("7.00")), ("p2", D("8.00"))]
     margins = {x.product_id: (x.margin, x.margin_pct) for x in products.product_margin(orders, lines, goods).collect()}
     assert margins == {"p1": (D("3.00"), D("42.86")), "p2": (D("-1.00"), D("-12.50"))}
+
+
+def test_customer_profile_and_value_distribution(spark):
+    people = spark.createDataFrame([("1", "Ann", "a@x.org", "NL", dt.date(2024, 1, 1)), ("2", "Bo", None, "BE", None)],
+                                   "customer_id string, name string, email string, country string, signup_date date")
+    orders = spark.createDataFrame([("1", D("5.00"), dt.date(2024, 2, 1)), ("1", D("7.50"), dt.date(2024, 3, 1))],
+                                   "customer_id string, order_amount decimal(18,2), order_date date")
+    value = spark.createDataFrame([("1", D("10.00")), ("3", D("30.00"))], "customer_id string, lifetime_value decimal(38,2)")
+    rated = spark.createDataFrame([("1", 4.0), ("1", 5.0), ("2", None)], "customer_id string, rating double")
+    segments = spark.createDataFrame([("1", "loyal")], "customer_id string, segment string")
+    profile = customers.customer_360(people, orders, value, rated, segments).orderBy("customer_id")
+    assert values(profile) == [
+        ("1", "Ann", "a@x.org", "NL", dt.date(2024, 1, 1), 2, D("12.50"), dt.date(2024, 3, 1), D("10.00"), D("4.50"), "loyal"),
+        ("2", "Bo", None, "BE", None, 0, None, None, None, None, None)]
+    spread = {round(x.quantile, 1): x.value for x in customers.lifetime_value_distribution(value).collect()}
+    assert (spread[0.0], spread[0.5], spread[1.0]) == (10.0, 20.0, 30.0)
