@@ -25,9 +25,9 @@ from tillroll.llm.words import slices, with_fields
 # How texts are cut into pre-tokens before any merge; published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 250_000
 _CACHED_LENGTH = 64
-_ENCODED_BYTES = 1 << 23
+_ENCODED_BYTES = 1 << 22
 
 
 class RankQueue:

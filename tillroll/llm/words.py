@@ -7,7 +7,6 @@ UTF-8 character, so splitting bytes equals splitting text by the same six charac
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -85,21 +84,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and its inverse modulo 2**64 for i < size; every odd base has an inverse."""
+_RAISED: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-    def raised(factor: int) -> np.ndarray:
-        steps = np.full(size, factor, np.uint64)
-        steps[0] = 1
-        return np.cumprod(steps, dtype=np.uint64)
 
-    return raised(base), raised(pow(base, -1, 1 << 64))
+def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """base**i and its inverse modulo 2**64 for i < size at least; every odd base has an inverse."""
+    if base not in _RAISED or len(_RAISED[base][0]) < size:
+        size = (size >> 18) + 1 << 18
+        steps = [np.full(size, factor, np.uint64) for factor in (base, pow(base, -1, 1 << 64))]
+        for step in steps:
+            step[0] = 1
+            np.cumprod(step, out=step)
+        _RAISED[base] = steps[0], steps[1]
+    return _RAISED[base]
 
 
 def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """A hash of each values[start:end] that depends on order and length but not on the place."""
-    up, down = _powers(base, 1 << int(len(values) + 1).bit_length())
+    up, down = _powers(base, len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
