@@ -41,8 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their token ids, and whether the ids decode to the very text."""
-    codec = read_codec()
-    decoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, codec), codec)
+    decoded = byte_pairs.encode_texts(docs, read_codec(), decode=True)
     return decoded.select(*docs.columns, "tokens", (F.col("decoded") == F.col("text").cast("binary")).alias("decodes"))
 
 

@@ -81,6 +81,7 @@ def test_tokens_equal_the_reference_encoder_and_decode(corpus):
     codec = read_codec()
     known = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
     found = byte_pairs.decode_tokens(byte_pairs.encode_texts(documents, codec), codec).collect()
+    assert sorted(found) == sorted(byte_pairs.encode_texts(documents, codec, decode=True).collect())
     assert all(x.tokens == known.encode_ordinary(x.text or "") and bytes(x.decoded).decode() == (x.text or "") for x in found)
     assert len(found) == len(texts)
 

@@ -169,14 +169,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def encode_texts(documents: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+def encode_texts(documents: DataFrame, codec: BytePairCodec, text: str = "text", decode: bool = False) -> DataFrame:
     """Add tokens (array<int>) to every row: the ids of its whole text.
 
-    A null or empty text has no tokens. Special tokens are ordinary text. All other columns stay, except an
-    older one named tokens. Decoding gives back the text's exact UTF-8 bytes.
+    A null or empty text has no tokens. Special tokens are ordinary text. All other columns stay, except older
+    ones named like the new. Decoding gives back the text's exact UTF-8 bytes. `decode` also adds decoded (binary),
+    as decode_tokens does, in the same Python workers; two steps in a row would hold twice as many.
     """
-    kept = documents.drop("tokens")
-    schema = with_fields(kept.schema, "tokens array<int>")
+    kept = documents.drop("tokens", "decoded") if decode else documents.drop("tokens")
+    schema = with_fields(kept.schema, "tokens array<int>, decoded binary" if decode else "tokens array<int>")
     shared = documents.sparkSession.sparkContext.broadcast(codec)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +185,8 @@ def encode_texts(documents: DataFrame, codec: BytePairCodec, text: str = "text")
             rows = shared.value.encode(batch.column(text).to_pylist())
             offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, tokens], schema.names)
+            decoded = [pa.array(map(shared.value.decode, rows), pa.binary())] if decode else []
+            yield pa.RecordBatch.from_arrays([*batch.columns, tokens, *decoded], schema.names)
 
     return kept.mapInArrow(encode, schema)
 

@@ -52,10 +52,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Token count, and checksums of token ids and decoded text, of every document."""
-    codec = read_codec()
-    encoded = byte_pairs.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), codec)
-    decoded = byte_pairs.decode_tokens(encoded.drop("text"), codec)
-    return byte_pairs.token_digests(decoded).drop("tokens", "decoded")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    decoded = byte_pairs.encode_texts(documents, read_codec(), decode=True)
+    return byte_pairs.token_digests(decoded).drop("text", "tokens", "decoded")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
