@@ -1,7 +1,9 @@
-"""Day-first date parsing with a fixed list of formats."""
+"""Date parsing: day first with a fixed list of formats, and by formats that the caller supplies."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,35 @@ _DAY_FIRST = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})$"
 _ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
+# Parts of a caller's format, and the digits each reads.
+_FORMAT_PARTS = {"d": "([0-9]{1,2})", "M": "([0-9]{1,2})", "dd": "([0-9]{2})", "MM": "([0-9]{2})",
+                 "yy": "([0-9]{2})", "yyyy": "([0-9]{4})"}
+
+
+def _without_time(col: Column) -> Column:
+    return F.when(col.contains(":"), F.regexp_replace(col, _TIME_SUFFIX, "")).otherwise(col)
+
+
+def parse_date_format(col: Column, pattern: str, seen: Column) -> Column:
+    """Read trimmed text by one format of d, dd, M, MM, yy, yyyy and literal separators; anything else gives null.
+
+    The whole text must fit, apart from a trailing time, and be a real date.
+    ``seen`` is the year in which the text was known: yy means the latest year
+    with those digits that is not after it.
+    """
+    tokens = re.findall(r"d+|M+|y+|[^dMy]+", pattern)
+    parts = [token for token in tokens if token[0] in "dMy"]
+    if sorted(token[0] for token in parts) != ["M", "d", "y"] or not set(parts) <= set(_FORMAT_PARTS):
+        raise ValueError(f"not a date format of day, month and year: {pattern!r}")
+    expected = "^" + "".join(_FORMAT_PARTS.get(token) or re.escape(token) for token in tokens) + "$"
+    text = _without_time(col)
+    found = {token[0]: F.regexp_extract(text, expected, at) for at, token in enumerate(parts, 1)}
+    year = found["y"]
+    if "yy" in parts:
+        year = (seen - F.pmod(seen - year.try_cast("int"), F.lit(100))).cast("string")
+    return F.when(text.rlike(expected), F.try_to_date(F.concat_ws("-", year, found["M"], found["d"]), "yyyy-M-d"))
+
+
 def parse_day_first_date(col: Column) -> Column:
     """Read d/M/yyyy, d-M-yyyy, d.M.yyyy or yyyy-M-d; anything else gives null.
 
@@ -19,6 +50,11 @@ def parse_day_first_date(col: Column) -> Column:
     (31/02/2022) and month-first text that is not a valid day-first date give
     null. Apply after the text rule.
     """
-    no_time = F.when(col.contains(":"), F.regexp_replace(col, _TIME_SUFFIX, "")).otherwise(col)
-    iso = F.regexp_replace(no_time, _DAY_FIRST, "$4-$3-$1")
+    iso = F.regexp_replace(_without_time(col), _DAY_FIRST, "$4-$3-$1")
     return F.when(iso.rlike(_ISO), F.try_to_date(iso, "yyyy-M-d"))
+
+
+def utc_date(moment: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

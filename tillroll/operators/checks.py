@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions import clean_text, email_local_part
+from tillroll.functions import clean_text, email_local_part, parse_date_format, strip_text, utc_date
 from tillroll.operators.cleaning import typed_value
 from tillroll.operators.current import CURRENT_TABLES_SQL
 
@@ -75,11 +75,12 @@ def profile_columns(clean: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def quarantine_unparseable_values(raw: dict[str, DataFrame]) -> DataFrame:
+def quarantine_unparseable_values(raw: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw values present after the text rule whose conversion gave null.
 
     One row per raw row position and typed column; copies of a raw row give
-    one row. The raw text is kept untrimmed for review.
+    one row. The raw text is kept untrimmed for review. ``keep`` names further
+    lineage columns to carry.
     """
     frames = []
     for table, df in raw.items():
@@ -89,22 +90,35 @@ def quarantine_unparseable_values(raw: dict[str, DataFrame]) -> DataFrame:
             F.col(c).alias("raw_value"),
             (clean_text(F.col(c)).isNotNull() & typed_value(c, clean_text(F.col(c))).isNull()).alias("_bad"))
             for c in typed])
-        exploded = df.select(F.lit(table).alias("table_name"), "src_file", "src_line", F.inline(entries))
+        exploded = df.select(F.lit(table).alias("table_name"), "src_file", "src_line", *keep, F.inline(entries))
         frames.append(exploded.where("_bad").drop("_bad"))
     return _union(frames).distinct()
 
 
+def recover_unread_dates(raw: dict[str, DataFrame], formats: tuple[str, ...] = ("d/M/yy", "M/d/yyyy")) -> DataFrame:
+    """Quarantined dates with the first of ``formats`` that reads them, and the date; both null if none does."""
+    dated = {t: df for t, df in raw.items() if set(schemas.business_columns(t)) & set(schemas.DATE_COLUMNS)}
+    unread = (quarantine_unparseable_values(dated, keep=("extracted_at",))
+              .where(F.col("column_name").isin(*schemas.DATE_COLUMNS)))
+    seen = F.year(utc_date(F.col("extracted_at")))
+    readings = F.array(*[F.struct(F.lit(f).alias("date_format"),
+                                  parse_date_format(strip_text(F.col("raw_value")), f, seen).alias("read_date"))
+                         for f in formats])
+    first = F.get(F.filter(readings, lambda reading: reading.read_date.isNotNull()), F.lit(0))
+    return (unread.withColumn("_reading", first)
+            .select("table_name", "src_file", "src_line", "column_name", "raw_value", "_reading.*"))
+
+
 def check_identifier_length(clean: dict[str, DataFrame],
                             limit: int = schemas.IDENTIFIER_MAX_LENGTH) -> DataFrame:
     """Cleaned identifiers longer than ``limit`` characters, per raw row position."""
     frames = []
     for table, df in clean.items():
-        for column in (c for c in schemas.IDENTIFIERS if c in df.columns):
-            long_ids = df.where(F.char_length(column) > limit).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                "src_file", "src_line", F.col(column).alias("value"),
-                F.char_length(column).cast("int").alias("length"))
-            frames.append(long_ids)
+        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                            for c in schemas.IDENTIFIERS if c in df.columns])
+        found = df.select("src_file", "src_line", F.inline(entries)).where(F.char_length("value") > limit)
+        frames.append(found.select(F.lit(table).alias("table_name"), "column_name", "src_file", "src_line", "value",
+                                   F.char_length("value").cast("int").alias("length")))
     return _union(frames).distinct()
 
 

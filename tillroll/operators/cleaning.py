@@ -20,10 +20,12 @@ from tillroll.functions import (
     strip_text,
     email_local_part,
     normalize_identifier,
+    parse_date_format,
     parse_day_first_date,
     parse_integral,
     parse_money,
     parse_number,
+    utc_date,
 )
 
 LINEAGE = [f.name for f in schemas.LINEAGE]
@@ -200,11 +202,12 @@ def apply_text_stage(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return _replace(trimmed, {c: null_missing_token(F.col(c)) for c in cols})
 
 
-def clean_expressions(table: str, backfill: bool = True) -> dict[str, Column]:
+def clean_expressions(table: str, backfill: bool = True, date_formats: Iterable[str] = ()) -> dict[str, Column]:
     """Cleaned value of every business column, over the text-ruled columns.
 
     Each expression depends only on its own row (see ``raw_inputs``), so a
     table can be cleaned right after the text stage, before or after a merge.
+    ``date_formats`` are tried in order on dates that the standard rule cannot read.
     """
     text = {c: F.col(c) for c in schemas.business_columns(table)}
     out: dict[str, Column] = {}
@@ -214,6 +217,9 @@ def clean_expressions(table: str, backfill: bool = True) -> dict[str, Column]:
             value = normalize_identifier(value)
         elif name in schemas.TYPED_COLUMNS:
             value = typed_value(name, value)
+        if name in schemas.DATE_COLUMNS:
+            seen = F.year(utc_date(F.col("extracted_at")))
+            value = F.coalesce(value, *[parse_date_format(text[name], f, seen) for f in date_formats])
         out[name] = value
     if table == "orders":
         status = imputed_status(text["order_status"], text["payment_method"])
@@ -228,10 +234,10 @@ def clean_expressions(table: str, backfill: bool = True) -> dict[str, Column]:
     return out
 
 
-def clean_table(raw: DataFrame, table: str, backfill: bool = True) -> DataFrame:
+def clean_table(raw: DataFrame, table: str, backfill: bool = True, date_formats: Iterable[str] = ()) -> DataFrame:
     """Clean one raw table into its declared typed schema, one row per raw row."""
     business = schemas.business_columns(table)
-    exprs = clean_expressions(table, backfill)
+    exprs = clean_expressions(table, backfill, date_formats)
     texted = apply_text_stage(raw.select(business + LINEAGE), business)
     return texted.select([exprs[c].alias(c) for c in business] + LINEAGE)
 

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions import utc_date
 from tillroll.operators.cleaning import clean_table
 from tillroll.operators.current import merge_into_current
 from tillroll.plans import reports
 from tillroll.session import scratch_folder
 from tillroll.sources.raw import read_raw_tables
-from tillroll.sources.tables import read_table, write_table
+from tillroll.sources.tables import append_table, read_table, write_table
 
 ETL_REPORT = "table_name string, rows_read bigint, rows_written bigint, error string"
 
@@ -58,6 +59,44 @@ def run_retail_etl_job(spark: SparkSession, folder: str, target: str | None = No
     return run_retail_etl(spark, read_raw_tables(spark, folder), target or scratch_folder(spark, "retail-etl"))
 
 
+# --- appending loads ---------------------------------------------------------------
+
+APPEND_REPORT = "table_name string, load_year int, rows_appended bigint, total_rows bigint"
+
+
+def append_extracts(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> DataFrame:
+    """Load the extracts year by year, each run adding its cleaned rows to the tables in ``target``.
+
+    Years are those of ``extracted_at`` in UTC. Tables that do not exist start
+    empty with their declared columns. A year already added is not added
+    again, so a stopped load can be started again. Returns, per table and
+    year, the rows added and the table's rows after that run.
+    """
+    dated = {t: df.withColumn("load_year", F.year(utc_date(F.col("extracted_at")))) for t, df in raw.items()}
+    found = [df.select("load_year").distinct() for df in dated.values()]
+    years = sorted({row.load_year for df in found for row in df.collect()})
+
+    def load(table: str) -> list[tuple]:
+        if read_table(spark, target, table) is None:
+            write_table(spark.createDataFrame([], schemas.clean_schema(table)), target, table)
+        report, total = [], 0
+        for year in years:
+            rows = dated[table].where(F.col("load_year") == year)
+            path = append_table(clean_table(rows, table), target, table, f"year{year}")
+            added = spark.read.schema(schemas.clean_schema(table)).parquet(path).count()
+            total += added
+            report.append((table, year, added, total))
+        return report
+
+    with ThreadPoolExecutor(max_workers=len(schemas.TABLES)) as pool:
+        reports_by_table = list(pool.map(inheritable_thread_target(spark)(load), schemas.TABLES))
+    return spark.createDataFrame([row for report in reports_by_table for row in report], APPEND_REPORT)
+
+
+def append_extracts_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return append_extracts(spark, read_raw_tables(spark, folder), target or scratch_folder(spark, "appended"))
+
+
 # --- report views ----------------------------------------------------------------
 
 REPORT_VIEWS = ("vw_statics", "vw_customer_rfm", "vw_top_customers", "vw_productcust", "vw_cohort_retention")

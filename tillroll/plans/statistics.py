@@ -83,12 +83,17 @@ def approx_monthly_active_customers(orders: DataFrame, rsd: float = DISTINCT_RSD
 
 
 def approx_product_unique_customers(orders: DataFrame, items: DataFrame, products: DataFrame,
-                                    rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog estimate of distinct buyers for every sold product."""
+                                    log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers for every sold product.
+
+    The sketch of a product with few buyers is a short list of their hashes,
+    so the many slow sellers cost little in every task.
+    """
     per = (items.select("order_id", "product_id")
            .join(orders.select("order_id", "customer_id"), "order_id")
            .groupBy("product_id")
-           .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("estimated_customers")))
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_buckets)).cast("double")
+                .alias("estimated_customers")))
     return per.join(products.select("product_id"), "product_id")
 
 

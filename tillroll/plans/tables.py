@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import checks
+from tillroll.operators import checks, history
 from tillroll.operators.cleaning import clean_customers
 from tillroll.operators.current import merge_into_current
+from tillroll.plans import sales
 from tillroll.plans.warehouse import RetailData
 from tillroll.session import scratch_folder
 from tillroll.sources.tables import read_table, write_table
@@ -108,6 +109,33 @@ def quarantine_unparseable_values(spark: SparkSession, folder: str, target: str
     return spark.read.parquet(path)
 
 
+def recover_unread_dates(spark: SparkSession, folder: str,
+                         formats: tuple[str, ...] = ("d/M/yy", "M/d/yyyy")) -> DataFrame:
+    """Quarantined dates read again by the given formats; cleaning takes those that prove right as date_formats."""
+    d = RetailData(spark, folder)
+    return checks.recover_unread_dates({t: d.raw(t) for t in schemas.TABLES}, formats)
+
+
+def current_table_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every version of each customer and product with its validity period, and return the table."""
+    d = RetailData(spark, folder)
+    versions = history.history_table({t: d.clean(t) for t in ("customers", "products")})
+    path, _ = write_table(versions, target or scratch_folder(spark, "history"), "record_history")
+    return spark.read.parquet(path)
+
+
+def sales_fact_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the wide sales table, one row per current order line, and return it."""
+    d = RetailData(spark, folder)
+    orders = d.current("orders", ["order_id", "order_date", "customer_id", "payment_method", "order_status"])
+    lines = d.current("order_items").drop("src_file", "src_line", "extracted_at")
+    sold = lines.join(orders.drop("src_file", "src_line", "extracted_at"), "order_id", "left").checkpoint()
+    facts = sales.sales_facts(sold, d.current("customers", ["customer_id", "country"]),
+                              d.current("products", ["product_id", "product_name", "category"]), d.clean("products"))
+    path, _ = write_table(facts, target or scratch_folder(spark, "sales"), "sales_facts")
+    return spark.read.parquet(path)
+
+
 def check_identifier_length(spark: SparkSession, folder: str) -> DataFrame:
     d = RetailData(spark, folder)
     return checks.check_identifier_length({t: d.clean(t) for t in schemas.TABLES})

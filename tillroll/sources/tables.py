@@ -9,6 +9,11 @@ without the marker that no reader ever sees, and a rerun simply writes a
 newer complete version: readers see the old contents or the new, never a
 partial table, and nothing is written twice into one version.
 
+Rows can also be added without rewriting the table. Each addition is a folder
+of its own with the same marker, and belongs to the newest version written
+before it. An addition has a name, and one already in place is not added
+again, so a load that is stopped and rerun adds its rows once.
+
 Old versions are kept; expiring them is left to the storage's housekeeping.
 """
 
@@ -37,8 +42,8 @@ def _filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Paths of the committed versions of a table, oldest first."""
+def _committed(spark: SparkSession, root: str, name: str, kinds: str) -> list[str]:
+    """Paths of a table's complete folders whose names start with one of ``kinds``, oldest first."""
     fs, base = _filesystem(spark, table_path(root, name))
     if not fs.exists(base):
         return []
@@ -46,21 +51,28 @@ def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     found = []
     for status in fs.listStatus(base):
         folder = status.getPath()
-        if (status.isDirectory() and folder.getName().startswith("v")
+        if (status.isDirectory() and folder.getName().startswith(tuple(kinds))
                 and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, MARKER))):
             found.append(folder.toString())
-    return sorted(found)
+    return sorted(found, key=lambda path: path.rsplit("/", 1)[1][1:])
+
+
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Paths of the committed versions of a table, oldest first."""
+    return _committed(spark, root, name, "v")
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    versions = committed_versions(spark, root, name)
-    return versions[-1] if versions else None
+def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Paths that make up a table now: its newest committed version and what was added since."""
+    parts = _committed(spark, root, name, "va")
+    versions = [at for at, path in enumerate(parts) if path.rsplit("/", 1)[1].startswith("v")]
+    return parts[versions[-1]:] if versions else parts
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The newest committed version of a table, or None if it was never written."""
-    version = latest_version(spark, root, name)
-    return spark.read.parquet(version) if version else None
+    """The newest committed version of a table with its additions, or None if it was never written."""
+    parts = table_parts(spark, root, name)
+    return spark.read.parquet(*parts) if parts else None
 
 
 def write_table(df: DataFrame, root: str, name: str, count_rows: bool = False) -> tuple[str, int | None]:
@@ -74,3 +86,13 @@ def write_table(df: DataFrame, root: str, name: str, count_rows: bool = False) -
     if not count_rows:
         return path, None
     return path, df.sparkSession.read.parquet(path).count()
+
+
+def append_table(df: DataFrame, root: str, name: str, addition: str) -> str:
+    """Add the rows of ``df`` to table ``name`` as the named ``addition``, once; return where they are."""
+    for path in table_parts(df.sparkSession, root, name):
+        if path.endswith(f"-{addition}"):
+            return path
+    path = f"{table_path(root, name)}/a{_new_version()[1:]}-{addition}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
