@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tillroll.plans import reports
+from tillroll.plans.loads import incremental_load
+from tillroll.plans.warehouse import RetailData
+from tillroll.sources.raw import read_raw_tables
 
 JOBS = ["customer_lifetime_value", "repeat_buyer_pct", "purchase_gaps", "churned_customers", "monthly_revenue",
         "aov_by_category", "order_statistics", "payment_share", "product_performance", "cohort_retention",
@@ -39,3 +42,12 @@ def test_scans_read_only_needed_columns(spark, small, capsys):
 def test_lines_are_aggregated_before_joining_orders(spark, small, capsys):
     plan = plan_of(reports.monthly_revenue(spark, small), capsys)
     assert "partial_sum" in plan
+
+
+def test_reports_read_current_tables_that_a_load_has_written(spark, small, scratch, capsys):
+    incremental_load(spark, read_raw_tables(spark, small), scratch)
+    written = RetailData(spark, small, tables=scratch)
+    for job in (reports.customer_lifetime_value, reports.order_statistics, reports.product_performance):
+        report = job(spark, written)
+        assert "raw_" not in plan_of(report, capsys)
+        assert report.collect() == job(spark, small).collect()

@@ -87,6 +87,21 @@ def with_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str,
             .drop("_position", "_count"))
 
 
+def ntile_by_cuts(df: DataFrame, key: Column, buckets: int) -> Column:
+    """NTILE(buckets) by ascending ``key``, a struct that differs between rows, as a column for the rows of ``df``.
+
+    Only the keys are put in order; the first key of each further bucket (at
+    most ``buckets`` - 1 of them) then places every row by comparison. ``df``
+    is read twice, so pass it pinned.
+    """
+    placed = with_position(df.select(key.alias("_key")), [F.col("_key").asc()], "_position", total="_count")
+    bucket, previous = (ntile_from_position(F.col("_position") - back, F.col("_count"), buckets) for back in (0, 1))
+    cuts = (placed.where((F.col("_position") > 1) & (bucket > previous))
+            .agg(F.collect_list("_key").alias("cuts")).scalar())
+    reached = [F.coalesce((F.get(cuts, F.lit(at)) <= key).cast("int"), F.lit(0)) for at in range(buckets - 1)]
+    return sum(reached, F.lit(1))
+
+
 def with_rank(df: DataFrame, value: Column, value_name: str, tiebreak: Sequence[Column],
               name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add RANK() by the sort expression ``value`` (on column ``value_name``).

@@ -13,6 +13,7 @@ from tillroll.functions import utc_date
 from tillroll.operators.cleaning import clean_table
 from tillroll.operators.current import merge_into_current
 from tillroll.plans import reports
+from tillroll.plans.warehouse import RetailData
 from tillroll.session import scratch_folder
 from tillroll.sources.raw import read_raw_tables
 from tillroll.sources.tables import append_table, read_table, write_table
@@ -102,27 +103,35 @@ def append_extracts_job(spark: SparkSession, folder: str, target: str | None = N
 REPORT_VIEWS = ("vw_statics", "vw_customer_rfm", "vw_top_customers", "vw_productcust", "vw_cohort_retention")
 
 
-def publish_report_views(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def publish_report_views(spark: SparkSession, folder: str, as_of=None, target: str | None = None) -> DataFrame:
     """Create or replace the five dashboard views; return each view's row count.
 
-    Views are session temporary views, readable by name through
-    ``spark.table`` and ``spark.sql``. Republish after every load.
+    The current tables are merged and written once, all five reports are
+    written from them, and the views read what was written. So they agree with
+    each other until the next publication, whatever lands meanwhile. Views are
+    session temporary views, readable by name through ``spark.table`` and
+    ``spark.sql``. Republish after every load.
     """
+    root = target or scratch_folder(spark, "report-views")
+    landed = RetailData(spark, folder)
+
+    def merge(table: str) -> None:
+        write_table(landed.current(table), root, f"current_{table}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(inheritable_thread_target(spark)(merge), ("customers", "products", "orders", "order_items")))
+    data = RetailData(spark, folder, tables=root)
     views = {
-        "vw_statics": reports.order_statistics(spark, folder),
-        "vw_customer_rfm": reports.customer_rfm(spark, folder, as_of),
-        "vw_top_customers": reports.top_customers(spark, folder),
-        "vw_productcust": reports.product_performance(spark, folder),
-        "vw_cohort_retention": reports.cohort_retention(spark, folder),
+        "vw_statics": reports.order_statistics(spark, data),
+        "vw_customer_rfm": reports.customer_rfm(spark, data, as_of),
+        "vw_top_customers": reports.top_customers(spark, data),
+        "vw_productcust": reports.product_performance(spark, data),
+        "vw_cohort_retention": reports.cohort_retention(spark, data),
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    counts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("view_name"), "rows") for name in REPORT_VIEWS]
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
+    written = {name: write_table(df, root, name, count_rows=True) for name, df in views.items()}
+    for name, (path, _) in written.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
+    return spark.createDataFrame([(name, written[name][1]) for name in REPORT_VIEWS], "view_name string, rows bigint")
 
 
 def drop_report_views(spark: SparkSession) -> None:

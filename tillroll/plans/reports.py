@@ -2,7 +2,9 @@
 
 ``folder`` holds the landed raw extracts (``raw_<table>.parquet``). Each job
 cleans and merges the tables it needs into current tables, reading only the
-columns the report uses, and returns the report as a lazy DataFrame.
+columns the report uses, and returns the report as a lazy DataFrame. A
+``RetailData`` over current tables that are already written may stand in for
+the folder; the report then merges nothing.
 
 Reports that depend on a reporting date take ``as_of``; by default it is the
 latest order date among the current orders, so results over a fixed set of
@@ -19,6 +21,8 @@ from tillroll.plans.warehouse import RetailData
 from tillroll.session import scratch_folder
 from tillroll.sources.tables import read_table, write_table
 
+Source = str | RetailData
+
 ORDER_HEADER = ["order_id", "order_date", "customer_id", "order_amount"]
 LINE_VALUE = ["order_id", "product_id", "quantity", "unit_price"]
 LINE_REVENUE = ["order_id", "quantity", "unit_price"]
@@ -38,64 +42,64 @@ def _products(d: RetailData) -> DataFrame:
 
 # --- customers -------------------------------------------------------------------
 
-def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def customer_lifetime_value(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return customers.customer_lifetime_value(
         d.current("customers", ["customer_id"]), _orders(d, ["order_id", "customer_id"]), _lines(d, LINE_REVENUE))
 
 
-def repeat_buyer_pct(spark: SparkSession, folder: str, more_than: int = 3) -> DataFrame:
-    return customers.repeat_buyer_pct(_orders(RetailData(spark, folder), ["order_id", "customer_id"]), more_than)
+def repeat_buyer_pct(spark: SparkSession, folder: Source, more_than: int = 3) -> DataFrame:
+    return customers.repeat_buyer_pct(_orders(RetailData.of(spark, folder), ["order_id", "customer_id"]), more_than)
 
 
-def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.purchase_gaps(_orders(RetailData(spark, folder), ["order_id", "customer_id", "order_date"]))
+def purchase_gaps(spark: SparkSession, folder: Source) -> DataFrame:
+    return customers.purchase_gaps(_orders(RetailData.of(spark, folder), ["order_id", "customer_id", "order_date"]))
 
 
-def churned_customers(spark: SparkSession, folder: str, as_of: str | Column | None = None,
+def churned_customers(spark: SparkSession, folder: Source, as_of: str | Column | None = None,
                       months: int = 3) -> DataFrame:
-    orders = _orders(RetailData(spark, folder), ["order_id", "customer_id", "order_date"], reuse=as_of is None)
+    orders = _orders(RetailData.of(spark, folder), ["order_id", "customer_id", "order_date"], reuse=as_of is None)
     return customers.churned_customers(orders, as_of_date(orders, as_of), months)
 
 
-def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_order_summary(_orders(RetailData(spark, folder)))
+def customer_order_summary(spark: SparkSession, folder: Source) -> DataFrame:
+    return customers.customer_order_summary(_orders(RetailData.of(spark, folder)))
 
 
-def customer_rfm(spark: SparkSession, folder: str, as_of: str | Column | None = None) -> DataFrame:
-    d = RetailData(spark, folder)
+def customer_rfm(spark: SparkSession, folder: Source, as_of: str | Column | None = None) -> DataFrame:
+    d = RetailData.of(spark, folder)
     orders = _orders(d, reuse=as_of is None)
     return customers.customer_rfm(d.current("customers", ["customer_id", "name"]), orders,
                                   as_of_date(orders, as_of))
 
 
-def rfm_segments(spark: SparkSession, folder: str, as_of: str | Column | None = None) -> DataFrame:
+def rfm_segments(spark: SparkSession, folder: Source, as_of: str | Column | None = None) -> DataFrame:
     return customers.rfm_segments(customer_rfm(spark, folder, as_of))
 
 
-def rfm_segment_summary(spark: SparkSession, folder: str, as_of: str | Column | None = None) -> DataFrame:
+def rfm_segment_summary(spark: SparkSession, folder: Source, as_of: str | Column | None = None) -> DataFrame:
     return customers.rfm_segment_summary(rfm_segments(spark, folder, as_of))
 
 
-def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.top_customers(_orders(RetailData(spark, folder), ["order_id", "customer_id", "order_amount"]))
+def top_customers(spark: SparkSession, folder: Source) -> DataFrame:
+    return customers.top_customers(_orders(RetailData.of(spark, folder), ["order_id", "customer_id", "order_amount"]))
 
 
-def pareto_customers(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+def pareto_customers(spark: SparkSession, folder: Source, fraction: float = 0.1) -> DataFrame:
     return customers.pareto_customers(top_customers(spark, folder), fraction)
 
 
-def customer_revenue_deciles(spark: SparkSession, folder: str) -> DataFrame:
+def customer_revenue_deciles(spark: SparkSession, folder: Source) -> DataFrame:
     return customers.customer_revenue_deciles(
-        customers.customer_spend(_orders(RetailData(spark, folder), ["order_id", "customer_id", "order_amount"])))
+        customers.customer_spend(_orders(RetailData.of(spark, folder), ["order_id", "customer_id", "order_amount"])))
 
 
-def lifetime_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def lifetime_value_distribution(spark: SparkSession, folder: Source) -> DataFrame:
     return customers.lifetime_value_distribution(customer_lifetime_value(spark, folder))
 
 
-def customer_360(spark: SparkSession, folder: str, as_of: str | Column | None = None) -> DataFrame:
-    d = RetailData(spark, folder)
+def customer_360(spark: SparkSession, folder: Source, as_of: str | Column | None = None) -> DataFrame:
+    d = RetailData.of(spark, folder)
     people = d.current("customers", ["customer_id", "name", "email", "country", "signup_date"], reuse=True)
     orders = _orders(d, reuse=True)
     clv = customers.customer_lifetime_value(people, orders, _lines(d, LINE_REVENUE))
@@ -106,168 +110,168 @@ def customer_360(spark: SparkSession, folder: str, as_of: str | Column | None =
 
 # --- revenue ---------------------------------------------------------------------
 
-def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def monthly_revenue(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return revenue.monthly_revenue(_orders(d, ["order_id", "order_date"]), _lines(d, LINE_REVENUE))
 
 
-def revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_growth(spark: SparkSession, folder: Source) -> DataFrame:
     return revenue.revenue_growth(monthly_revenue(spark, folder))
 
 
-def aov_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def aov_by_category(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return revenue.aov_by_category(_orders(d, ["order_id"]), _lines(d), _products(d))
 
 
-def aov_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def aov_by_region(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return revenue.aov_by_region(d.current("customers", ["customer_id", "country"]),
                                  _orders(d, ["order_id", "customer_id"]), _lines(d, LINE_REVENUE))
 
 
-def aov_by_customer_type(spark: SparkSession, folder: str, more_than: int = 3) -> DataFrame:
-    d = RetailData(spark, folder)
+def aov_by_customer_type(spark: SparkSession, folder: Source, more_than: int = 3) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return revenue.aov_by_customer_type(_orders(d, ["order_id", "customer_id"]), _lines(d, LINE_REVENUE), more_than)
 
 
-def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def monthly_revenue_by_category(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return revenue.monthly_revenue_by_category(_orders(d, ["order_id", "order_date"]), _lines(d), _products(d))
 
 
-def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def new_vs_returning_revenue(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return revenue.new_vs_returning_revenue(_orders(d, ["order_id", "order_date", "customer_id"]), _lines(d, LINE_REVENUE))
 
 
-def daily_sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def daily_sales_kpis(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return revenue.daily_sales_kpis(_orders(d), _lines(d, LINE_REVENUE))
 
 
-def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.monthly_active_customers(_orders(RetailData(spark, folder), ["order_id", "order_date", "customer_id"]))
+def monthly_active_customers(spark: SparkSession, folder: Source) -> DataFrame:
+    return revenue.monthly_active_customers(_orders(RetailData.of(spark, folder), ["order_id", "order_date", "customer_id"]))
 
 
-def payment_share(spark: SparkSession, folder: str, method: str = "COD") -> DataFrame:
-    return revenue.payment_share(_orders(RetailData(spark, folder), ["order_id", "payment_method"]), method)
+def payment_share(spark: SparkSession, folder: Source, method: str = "COD") -> DataFrame:
+    return revenue.payment_share(_orders(RetailData.of(spark, folder), ["order_id", "payment_method"]), method)
 
 
-def revenue_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
-    orders = _orders(RetailData(spark, folder), ["order_id", "payment_method", "order_amount"], reuse=True)
+def revenue_by_payment_method(spark: SparkSession, folder: Source) -> DataFrame:
+    orders = _orders(RetailData.of(spark, folder), ["order_id", "payment_method", "order_amount"], reuse=True)
     return revenue.revenue_by_payment_method(orders)
 
 
-def order_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    orders = _orders(RetailData(spark, folder), ["order_id", "order_status", "payment_method"])
+def order_status_breakdown(spark: SparkSession, folder: Source) -> DataFrame:
+    orders = _orders(RetailData.of(spark, folder), ["order_id", "order_status", "payment_method"])
     return revenue.order_status_breakdown(orders)
 
 
-def order_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def order_amount_reconciliation(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return revenue.order_amount_reconciliation(_orders(d, ["order_id", "order_amount"]), _lines(d, LINE_REVENUE))
 
 
 # --- products ----------------------------------------------------------------------
 
-def product_performance(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    d = RetailData(spark, folder)
+def product_performance(spark: SparkSession, folder: Source, n: int = 10) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return products.product_performance(_orders(d, ["order_id", "customer_id"]), _lines(d), _products(d), n)
 
 
-def worst_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    d = RetailData(spark, folder)
+def worst_products(spark: SparkSession, folder: Source, n: int = 10) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return products.worst_products(_orders(d, ["order_id", "customer_id"]), _lines(d), _products(d), n)
 
 
-def top_products_per_category(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    d = RetailData(spark, folder)
+def top_products_per_category(spark: SparkSession, folder: Source, k: int = 3) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return products.top_products_per_category(_orders(d, ["order_id"]), _lines(d), _products(d), k)
 
 
-def product_margin(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def product_margin(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return products.product_margin(_orders(d, ["order_id"]), _lines(d), _products(d))
 
 
 # --- cohorts -----------------------------------------------------------------------
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def cohort_retention(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return cohorts.cohort_retention(d.current("customers", ["customer_id", "signup_date"]),
                                     _orders(d, ["order_id", "customer_id", "order_date"]))
 
 
-def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def cohort_matrix(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return cohorts.cohort_matrix(d.current("customers", ["customer_id", "signup_date"]),
                                  _orders(d, ["order_id", "customer_id", "order_date"]))
 
 
 # --- reviews -----------------------------------------------------------------------
 
-def review_rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def review_rating_by_category(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return reviews.review_rating_by_category(d.current("reviews", ["review_id", "order_id", "rating"]),
                                              _lines(d), _products(d))
 
 
-def monthly_review_summary(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def monthly_review_summary(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return reviews.monthly_review_summary(
         d.current("reviews", ["review_id", "rating", "review_text", "review_date"]))
 
 
 # --- statistics --------------------------------------------------------------------
 
-def order_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    orders = _orders(RetailData(spark, folder), ["order_id", "customer_id", "order_amount"], reuse=True)
+def order_statistics(spark: SparkSession, folder: Source) -> DataFrame:
+    orders = _orders(RetailData.of(spark, folder), ["order_id", "customer_id", "order_amount"], reuse=True)
     return statistics.order_statistics(orders)
 
 
-def approx_order_amount_median(spark: SparkSession, folder: str) -> DataFrame:
-    return statistics.approx_order_amount_median(_orders(RetailData(spark, folder), ["order_id", "order_amount"]))
+def approx_order_amount_median(spark: SparkSession, folder: Source) -> DataFrame:
+    return statistics.approx_order_amount_median(_orders(RetailData.of(spark, folder), ["order_id", "order_amount"]))
 
 
-def approx_lifetime_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_lifetime_value_quantiles(spark: SparkSession, folder: Source) -> DataFrame:
     return statistics.approx_lifetime_value_quantiles(customer_lifetime_value(spark, folder))
 
 
-def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    orders = _orders(RetailData(spark, folder), ["order_id", "order_date", "customer_id"])
+def approx_monthly_active_customers(spark: SparkSession, folder: Source) -> DataFrame:
+    orders = _orders(RetailData.of(spark, folder), ["order_id", "order_date", "customer_id"])
     return statistics.approx_monthly_active_customers(orders)
 
 
-def approx_product_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
-    d = RetailData(spark, folder)
+def approx_product_unique_customers(spark: SparkSession, folder: Source) -> DataFrame:
+    d = RetailData.of(spark, folder)
     return statistics.approx_product_unique_customers(_orders(d, ["order_id", "customer_id"]),
                                                       _lines(d), _products(d))
 
 
 # --- models --------------------------------------------------------------------------
 
-def customer_segments_kmeans(spark: SparkSession, folder: str, as_of: str | Column | None = None,
+def customer_segments_kmeans(spark: SparkSession, folder: Source, as_of: str | Column | None = None,
                              k: int = 4) -> DataFrame:
     from tillroll.models.segments import customer_segments_kmeans as segments
 
     return segments(customer_rfm(spark, folder, as_of), k)
 
 
-def review_sentiment(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def review_sentiment(spark: SparkSession, folder: Source, target: str | None = None) -> DataFrame:
     """Write the sentiment of every review with text as table review_sentiment under ``target``; return it."""
     from tillroll.models.sentiment import review_sentiment as sentiment
 
-    d = RetailData(spark, folder)
+    d = RetailData.of(spark, folder)
     scores = sentiment(d.current("reviews", ["review_id", "rating", "review_text"], reuse=True))
     target = target or scratch_folder(spark, "review-sentiment")
     write_table(scores, target, "review_sentiment")
     return read_table(spark, target, "review_sentiment")
 
 
-def churn_risk_scores(spark: SparkSession, folder: str, as_of: str | Column | None = None) -> DataFrame:
+def churn_risk_scores(spark: SparkSession, folder: Source, as_of: str | Column | None = None) -> DataFrame:
     from tillroll.models.churn import churn_risk_scores as churn
 
-    d = RetailData(spark, folder)
+    d = RetailData.of(spark, folder)
     orders = _orders(d, reuse=True)
     return churn(d.current("customers", ["customer_id"]), orders, as_of_date(orders, as_of))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.cleaning import clean_table
+from tillroll import schemas
+from tillroll.operators.cleaning import LINEAGE, clean_table
 from tillroll.operators.current import current_from_raw
 from tillroll.session import checkpoint_root
 from tillroll.sources.raw import read_raw
+from tillroll.sources.tables import read_table
 
 
 class RetailData:
@@ -16,13 +18,25 @@ class RetailData:
     ``current(table, columns)`` builds the latest-version table from the raw
     rows each time it is called; pass only the columns a report reads so the
     scan and the merge shuffle carry nothing else.
+
+    ``tables`` names a folder of current tables that a load has written
+    (``current_<table>``, as by ``incremental_load``). Reports then read those
+    and merge nothing; the versions found at first use stay in use, so all
+    reports over one RetailData agree. Reports take it in place of a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, tables: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.tables = tables
+        self._written: dict[str, DataFrame] = {}
         checkpoint_root(spark)
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | RetailData) -> RetailData:
+        """``source`` itself, or the landing folder that it names."""
+        return source if isinstance(source, RetailData) else cls(spark, source)
+
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.folder, table)
 
@@ -37,5 +51,16 @@ class RetailData:
         runs once, and the pinned rows live in the shared checkpoint folder, so
         a lost executor costs no recomputation from the raw extracts.
         """
+        if self.tables is not None:
+            return self._current_written(table, columns)
         df = current_from_raw(self.raw(table), table, columns)
         return df.checkpoint(eager=True) if reuse else df
+
+    def _current_written(self, table: str, columns: list[str] | None) -> DataFrame:
+        if table not in self._written:
+            written = read_table(self.spark, self.tables, f"current_{table}")
+            if written is None:
+                raise FileNotFoundError(f"no current_{table} has been written in {self.tables}")
+            self._written[table] = written
+        written = self._written[table]
+        return written if columns is None else written.select(*dict.fromkeys([schemas.KEYS[table], *columns, *LINEAGE]))
