@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import (
-    clean_text,
     null_missing_token,
     strip_text,
     email_local_part,
@@ -71,10 +70,6 @@ def retype_column(df: DataFrame, column: str, dtype: str) -> DataFrame:
     """Change a column's type with a strict cast: a value that does not convert raises."""
     return _replace(df, {column: F.col(column).cast(dtype)})
 
-def apply_text_rule(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Trim white space and null out missing-value spellings in ``columns``."""
-    return _replace(df, {c: clean_text(F.col(c)) for c in columns})
-
 
 def normalize_identifiers(df: DataFrame, columns: Iterable[str] | None = None,
                           keep_zeros: bool = False) -> DataFrame:
@@ -90,12 +85,6 @@ def parse_dates(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
     return _replace(df, {c: parse_day_first_date(F.col(c)) for c in cols})
 
 
-def parse_money_columns(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Money text → decimal(18,2); missing → 0.00, junk → null."""
-    cols = [c for c in (columns or schemas.MONEY_COLUMNS) if c in df.columns]
-    return _replace(df, {c: parse_money(F.col(c)) for c in cols})
-
-
 def typed_value(column: str, text: Column) -> Column:
     """The cleaned value of typed ``column`` from its text after the text rule."""
     if column in schemas.DATE_COLUMNS:
@@ -110,8 +99,8 @@ def typed_value(column: str, text: Column) -> Column:
 
 
 # --- table rules ---------------------------------------------------------------
-# Each rule is a column function, used both by the DataFrame operators below
-# and by the per-column expressions that clean a whole table in one projection.
+# Each rule is a column function; clean_expressions puts them together, so that a
+# whole table is cleaned in one projection.
 
 def imputed_status(status: Column, payment: Column) -> Column:
     """Null status → 'Shipped' when paid exactly 'COD', otherwise 'Pending'."""
@@ -135,47 +124,11 @@ def backfilled_name(name: Column, email: Column) -> Column:
     return F.coalesce(name, email_local_part(email))
 
 
-def impute_order_status(df: DataFrame) -> DataFrame:
-    return _replace(df, {"order_status": imputed_status(F.col("order_status"), F.col("payment_method"))})
-
-
-def fill_payment_method(df: DataFrame) -> DataFrame:
-    """Null payment → 'Unknown'."""
-    return _replace(df, {"payment_method": F.coalesce(F.col("payment_method"), F.lit("Unknown"))})
-
-
-def force_cod_when_shipped(df: DataFrame) -> DataFrame:
-    """Every order with status exactly 'Shipped' is recorded as paid 'COD'."""
-    pay = F.when(F.col("order_status") == "Shipped", F.lit("COD")).otherwise(F.col("payment_method"))
-    return _replace(df, {"payment_method": pay})
-
-
-def repair_orders(df: DataFrame) -> DataFrame:
-    """The order rules in their fixed order; comparisons are case-sensitive."""
-    return df.transform(impute_order_status).transform(fill_payment_method).transform(force_cod_when_shipped)
-
-
-def normalize_gender(df: DataFrame) -> DataFrame:
-    return _replace(df, {"gender": unknown_gender_to_null(F.col("gender"))})
-
-
-def normalize_email(df: DataFrame) -> DataFrame:
-    return _replace(df, {"email": F.lower(F.col("email"))})
-
-
-def backfill_names(df: DataFrame) -> DataFrame:
-    return _replace(df, {"name": backfilled_name(F.col("name"), F.col("email"))})
-
-
 def coerce_rating(df: DataFrame) -> DataFrame:
     """Rating text → number; missing spellings and junk ('five', '4d') → null, never 0."""
     return _replace(df, {"rating": parse_number(null_missing_token(strip_text(F.col("rating"))))})
 
 
-def fill_review_text(df: DataFrame) -> DataFrame:
-    return _replace(df, {"review_text": F.coalesce(F.col("review_text"), F.lit(""))})
-
-
 # --- per table -----------------------------------------------------------------
 
 # Raw columns a cleaned column is computed from, where it is more than itself.
