@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CACHED_PIECES = 250_000
 _CACHED_LENGTH = 64
-_ENCODED_BYTES = 1 << 22
+_ENCODED_BYTES = 1 << 21
 
 
 class RankQueue:
@@ -82,7 +81,7 @@ class BytePairCodec:
         self.split = regex.compile(self.pattern).findall
         self.parts = np.full(max(self.ranks.values(), default=-1) + 1, b"", object)
         self.parts[list(self.ranks.values())] = list(self.ranks)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.stop = max(self.ranks.values(), default=0) + 1
         self.single = np.array([self.ranks.get(bytes([byte]), self.stop) for byte in range(256)], np.int64)
         pairs = {
@@ -107,7 +106,7 @@ class BytePairCodec:
             self.known.clear()
         new = sorted(set().union(*pieces).difference(self.known))
         self.known.update(zip(new, self.merge([piece.encode() for piece in new])))
-        rows = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, row)), np.int32) for row in pieces]
+        rows = [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.int32) for row in pieces]
         for piece in new:
             if len(piece) > _CACHED_LENGTH:
                 del self.known[piece]
@@ -116,8 +115,8 @@ class BytePairCodec:
     def decode(self, tokens: np.ndarray) -> bytes:
         return b"".join(self.parts[tokens].tolist())
 
-    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """Token ids of each pre-token."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each pre-token, as 32-bit integers."""
         data = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8)
         ends = np.cumsum([len(piece) + 1 for piece in pieces], dtype=np.int64) - 1
         parts = self.single[data]
@@ -148,9 +147,9 @@ class BytePairCodec:
             ranks[touched] = fresh = self._rank(parts[touched], parts[after[touched]])
             if (fresh >= 0).any():
                 queue.push(fresh[fresh >= 0], touched[fresh >= 0])
-        left = parts[alive].tolist()
-        cuts = np.cumsum(alive)[ends].tolist()
-        return [tuple(left[begin : end - 1]) for begin, end in zip([0, *cuts], cuts)]
+        left = parts[alive].astype(np.int32).tobytes()
+        cuts = (4 * np.cumsum(alive)[ends]).tolist()
+        return [left[begin : end - 4] for begin, end in zip([0, *cuts], cuts)]
 
 
 def _leftmost(positions: np.ndarray, after: np.ndarray) -> np.ndarray:

@@ -22,6 +22,9 @@ BUCKETS = 1 << 13
 SUBWORDS = (2, 3, 4)
 UNDETERMINED = "und"
 
+# Text scored at once; each byte takes some 60 bytes of memory meanwhile.
+_SCORED_BYTES = 1 << 19
+
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[:65] = _FOLD[91:97] = _FOLD[123:128] = 32
@@ -162,7 +165,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array([*known.labels, UNDETERMINED], object)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, _SCORED_BYTES):
             column = batch.column(text)
             best, score = np.full(len(column), -1), np.zeros(len(column))
             if known.labels:
