@@ -1,6 +1,6 @@
 """Load jobs: full load with failure isolation, incremental loads, views, database export."""
 
-import os
+import glob
 
 from pyspark.sql import functions as F
 
@@ -10,7 +10,7 @@ from tillroll.operators.current import current_table
 from tillroll.plans.loads import incremental_load, publish_report_views, run_retail_etl
 from tillroll.sources.jdbc import export_tables
 from tillroll.sources.raw import read_raw_tables
-from tillroll.sources.tables import committed_versions, read_table
+from tillroll.sources.tables import committed_versions, read_table, table_buckets
 
 from helpers import rows_of
 
@@ -47,6 +47,27 @@ def test_incremental_runs_equal_one_merge(spark, small, scratch):
         assert summary[table].files_loaded == raw[table].select("src_file").distinct().count()
 
 
+def test_a_load_writes_only_what_new_files_touch(spark, small, scratch):
+    def buckets():
+        return {(t, b): path for t in schemas.TABLES for b, path in table_buckets(spark, scratch, f"current_{t}").items()}
+
+    raw = read_raw_tables(spark, small)
+    incremental_load(spark, raw, scratch)
+    before, files = buckets(), sorted(glob.glob(f"{scratch}/**", recursive=True))
+    incremental_load(spark, raw, scratch)
+    assert sorted(glob.glob(f"{scratch}/**", recursive=True)) == files
+
+    # one order sent again with another amount, made up for the test
+    late = raw["orders"].where("order_id rlike '^[0-9]+$'").orderBy("src_file", "src_line").limit(1).withColumns({
+        "order_amount": F.lit("123.45"), "src_file": F.lit("orders_late.csv"), "extracted_at": F.lit("2030-01-01").cast("timestamp")})
+    raw["orders"] = raw["orders"].unionByName(late)
+    incremental_load(spark, raw, scratch)
+    changed = [key for key, path in buckets().items() if before.get(key) != path]
+    assert [table for table, _ in changed] == ["orders"]
+    want = current_table(clean_table(raw["orders"], "orders"), "orders")
+    assert rows_of(read_table(spark, scratch, "current_orders").collect()) == rows_of(want.collect())
+
+
 def test_report_views_are_readable_by_name(spark, small):
     counts = {r.view_name: r.rows for r in publish_report_views(spark, small).collect()}
     assert counts["vw_statics"] == 1 and counts["vw_productcust"] <= 10

@@ -89,19 +89,24 @@ def test_a_batch_stopped_after_any_write_corrects_the_old_month(spark, scratch,
     stream()
     extract("orders", 2, rows("orders", order("1", "05/02/2024")))
     extract("order_items", 2, rows("order_items", line("12", "1")))
-    done, write = [], upserts.write_table
-
-    def stopping(*args, **options):
-        result = write(*args, **options)
-        done.append(args[2])
-        if len(done) == writes:
-            raise RuntimeError("stopped for the test")
-        return result
-
-    monkeypatch.setattr(upserts, "write_table", stopping)
+    done = []
+
+    def stopping(write):
+        def stop(*args, **options):
+            result = write(*args, **options)
+            done.append(args[2])
+            if len(done) == writes:
+                raise RuntimeError("stopped for the test")
+            return result
+        return stop
+
+    writers = {name: getattr(upserts, name) for name in ("write_table", "upsert_table")}
+    for name, write in writers.items():
+        monkeypatch.setattr(upserts, name, stopping(write))
     with pytest.raises(Exception, match="stopped for the test"):
         stream()
     assert len(done) == writes
-    monkeypatch.setattr(upserts, "write_table", write)
+    for name, write in writers.items():
+        monkeypatch.setattr(upserts, name, write)
     found = {x.month.month: float(x.total_revenue) for x in stream().collect() if x.total_revenue is not None}
     assert found == {2: 20.0}

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.sources.tables import read_table, table_buckets, write_buckets, write_table
 
 VERSION_ORDER = ("extracted_at", "src_file", "src_line")
 _VERSION = "_version"
@@ -51,6 +52,31 @@ def merge_into_current(current: DataFrame | None, updates: DataFrame, key: str)
     return latest_versions(combined, key)
 
 
+def upsert_table(updates: DataFrame, root: str, name: str, key: str, buckets: int = 16) -> None:
+    """Merge cleaned ``updates`` into a written current table, rewriting only the key buckets they fall into.
+
+    ``buckets`` holds for a new table; an existing one keeps its number. Choose
+    it so that a bucket is some hundred MB. Updates without a key change
+    nothing, and nothing is written for them unless the table is new.
+    """
+    spark = updates.sparkSession
+    written = table_buckets(spark, root, name)
+    if written:
+        buckets = int(next(iter(written)).rsplit("-", 1)[1])
+    bucket = F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
+    # at most one row per bucket
+    touched = [row.bucket for row in updates.where(F.col(key).isNotNull()).select(bucket.alias("bucket")).distinct().collect()]
+    if written:
+        paths = [written[b] for b in touched if b in written]
+        current = spark.read.parquet(*paths) if paths else None
+    else:
+        current = read_table(spark, root, name)
+    if touched:
+        write_buckets(merge_into_current(current, updates, key).withColumn("bucket", bucket), root, name)
+    elif not written and current is None:
+        write_table(merge_into_current(None, updates, key), root, name)
+
+
 def current_table(clean: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     """Current table from already cleaned rows."""
     return latest_versions(clean, schemas.KEYS[table], columns)

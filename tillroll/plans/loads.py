@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import utc_date
 from tillroll.operators.cleaning import clean_table
-from tillroll.operators.current import merge_into_current
+from tillroll.operators.current import upsert_table
 from tillroll.plans import reports
 from tillroll.plans.warehouse import RetailData
-from tillroll.session import scratch_folder
+from tillroll.session import checkpoint_root, scratch_folder
 from tillroll.sources.raw import read_raw_tables
 from tillroll.sources.tables import append_table, read_table, write_table
 
@@ -155,34 +156,40 @@ def incremental_load(spark: SparkSession, raw: dict[str, DataFrame], state: str,
     """Merge extract files not loaded before (up to ``until``) into the current tables.
 
     The log of loaded files lives beside the current tables under ``state``.
-    Per table, new files' rows are cleaned and merged into the current table
-    (newest version per key wins), and only then is the log extended. A stop
-    between the two writes makes the next run merge those files again, which
-    changes nothing because the merge keeps the maximum version; a file seen
-    before is skipped. Returns files loaded and current rows per table.
+    New files are found from the lineage columns alone. Then only rows extracted
+    since the oldest new file are scanned, and only the key buckets that new
+    rows fall into are rewritten; without new files nothing is. The log is
+    extended last. A stop before that makes the next run merge those files
+    again, which changes nothing because the merge keeps the maximum version.
+    Returns files loaded and current rows per table.
     """
+    checkpoint_root(spark)
     log = read_table(spark, state, LOADED_FILES)
-
-    def merge_table(table: str) -> DataFrame:
-        rows = raw[table]
-        if until is not None:
-            rows = rows.where(F.col("extracted_at") <= F.lit(until).cast("timestamp"))
-        if log is not None:
-            seen = log.where(F.col("table_name") == table).select("src_file")
-            rows = rows.join(seen, "src_file", "left_anti")
-        current = read_table(spark, state, f"current_{table}")
-        merged = merge_into_current(current, clean_table(rows, table), schemas.KEYS[table])
-        write_table(merged, state, f"current_{table}")
-        return rows.select(F.lit(table).alias("table_name"), "src_file").distinct()
+    if until is not None:
+        raw = {t: rows.where(F.col("extracted_at") <= F.lit(until).cast("timestamp")) for t, rows in raw.items()}
+    landed = [rows.groupBy(F.lit(t).alias("table_name"), "src_file").agg(F.min(F.unix_micros("extracted_at")).alias("since"))
+              for t, rows in raw.items()]
+    new = reduce(DataFrame.unionByName, landed)
+    if log is not None:
+        new = new.join(log, ["table_name", "src_file"], "left_anti")
+    new = new.checkpoint()
+    since = {row.table_name: row.since for row in new.groupBy("table_name").agg(F.min("since").alias("since")).collect()}
+
+    def merge_table(table: str) -> None:
+        name = f"current_{table}"
+        if table in since:
+            files = new.where(F.col("table_name") == table).select("src_file")
+            rows = raw[table].where(F.col("extracted_at") >= F.timestamp_micros(F.lit(since[table])))
+            upsert_table(clean_table(rows.join(files, "src_file", "left_semi"), table), state, name, schemas.KEYS[table])
+        elif read_table(spark, state, name) is None:
+            write_table(spark.createDataFrame([], schemas.clean_schema(table)), state, name)
 
     # the five merges are independent jobs; the log is extended only after all of them are written
     with ThreadPoolExecutor(max_workers=len(schemas.TABLES)) as pool:
-        new_files = list(pool.map(inheritable_thread_target(spark)(merge_table), schemas.TABLES))
-    added = new_files[0]
-    for more in new_files[1:]:
-        added = added.unionByName(more)
-    extended = added if log is None else log.unionByName(added).distinct()
-    write_table(extended, state, LOADED_FILES)
+        list(pool.map(inheritable_thread_target(spark)(merge_table), schemas.TABLES))
+    if since or log is None:
+        added = new.select("table_name", "src_file")
+        write_table(added if log is None else log.unionByName(added), state, LOADED_FILES)
     return incremental_summary(spark, state)
 
 

@@ -14,6 +14,10 @@ of its own with the same marker, and belongs to the newest version written
 before it. An addition has a name, and one already in place is not added
 again, so a load that is stopped and rerun adds its rows once.
 
+A table that is upserted again and again is written in key buckets. Each write
+holds new versions of the buckets it touched, and readers take the newest
+committed version of every bucket, so the others are neither read nor written.
+
 Old versions are kept; expiring them is left to the storage's housekeeping.
 """
 
@@ -23,6 +27,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_SUCCESS"
 
@@ -69,9 +74,19 @@ def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
     return parts[versions[-1]:] if versions else parts
 
 
+def table_buckets(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """The newest committed folder of every key bucket of a table; empty if it is not written in buckets."""
+    newest = {}
+    for version in _committed(spark, root, name, "b"):
+        fs, folder = _filesystem(spark, version)
+        paths = [status.getPath() for status in fs.listStatus(folder) if status.isDirectory()]
+        newest.update({path.getName().removeprefix("bucket="): path.toString() for path in paths})
+    return newest
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The newest committed version of a table with its additions, or None if it was never written."""
-    parts = table_parts(spark, root, name)
+    """What a table holds now (newest buckets, or newest version with its additions), or None if never written."""
+    parts = list(table_buckets(spark, root, name).values()) or table_parts(spark, root, name)
     return spark.read.parquet(*parts) if parts else None
 
 
@@ -88,6 +103,13 @@ def write_table(df: DataFrame, root: str, name: str, count_rows: bool = False) -
     return path, df.sparkSession.read.parquet(path).count()
 
 
+def write_buckets(df: DataFrame, root: str, name: str) -> str:
+    """Write new versions of the buckets named in column ``bucket`` of ``df``; all others stay. Return the path."""
+    path = f"{table_path(root, name)}/b{_new_version()[1:]}"
+    df.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").mode("errorifexists").parquet(path)
+    return path
+
+
 def append_table(df: DataFrame, root: str, name: str, addition: str) -> str:
     """Add the rows of ``df`` to table ``name`` as the named ``addition``, once; return where they are."""
     for path in table_parts(df.sparkSession, root, name):
