@@ -158,6 +158,14 @@ def test_url_rules_and_mined_rules(spark):
     assert [(x.tokens, x.verdict) for x in rules] == [(("n",), "block")]
 
 
+def test_mined_rules_judge_urls_without_a_stated_rule(spark):
+    urls = [f"http://{word}{at}.{zone}/{word}/{at}" for at in range(20) for word, zone in (("pills", "net"), ("pills", "info"), ("news", "org"), ("news", "info"))]
+    stated = [url_rules.StatedRule("block", "net", "/"), url_rules.StatedRule("allow", "org", "/")]
+    found = url_rules.judge_urls(spark.createDataFrame([(x,) for x in [*urls, "http://inet/a"]], "url string"), stated, otherwise="unknown").collect()
+    assert {(x.path.split("/")[1], x.rule, x.verdict) for x in found} == {
+        ("pills", "net/", "block"), ("pills", None, "block"), ("news", "org/", "allow"), ("news", None, "allow"), ("a", None, "unknown")}
+
+
 def test_languages_of_unseen_texts(spark):
     draw = random.Random(2)
     parts = {"aa": ["ka", "to", "mi"], "bb": ["esch", "ung", "ver"], "cc": ["ção", "lho", "nde"]}

@@ -1,7 +1,7 @@
 """URL filter: stated rules first, then rules mined from the URLs that they judge.
 
-Spark's FP-growth finds combinations of URL tokens that are frequent over all URLs and of which nearly every URL
-was judged alike by a stated rule. Combinations pruned by support and confidence become mined rules. They match
+Spark's FP-growth finds combinations of URL tokens that are frequent among the URLs that a stated rule judged, and of
+which nearly every one was judged alike. Combinations pruned by support and confidence become mined rules. They match
 through an inverted index: each rule hangs on its rarest token, and only rules on a URL's own tokens are tried.
 """
 
@@ -54,11 +54,12 @@ def url_tokens() -> Column:
 
 
 def mine_rules(judged: DataFrame, min_support: float = 0.002, min_confidence: float = 0.95, most_tokens: int = 3) -> list[MinedRule]:
-    """Rules of up to `most_tokens` tokens from rows with columns tokens and verdict (null where nothing judged).
+    """Rules of up to `most_tokens` tokens from rows with columns tokens and verdict.
 
-    A rule's confidence counts the unjudged URLs that have its tokens as well, so a token that judged and other
-    URLs share makes no rule. A rule is dropped when a part of its tokens says the same as surely. At least
-    `min_support` of all URLs must have a rule's tokens and verdict, which bounds the number of rules.
+    Support and confidence are shares of the given rows. A row with a null verdict speaks against every rule that
+    fits it, so leave out rows that merely were not judged. A rule is dropped when a part of its tokens says the
+    same as surely. At least `min_support` of the rows must have a rule's tokens and verdict, which bounds the
+    number of rules.
     """
     label = F.when(F.col("verdict").isNotNull(), F.array(F.concat(F.lit(_VERDICT), F.col("verdict")))).otherwise(F.array().cast("array<string>"))
     baskets = judged.select(F.concat("tokens", label).alias("items"))
@@ -93,7 +94,7 @@ def judge_urls(pages: DataFrame, rules: list[StatedRule], url: str = "url", othe
     """Add host, path, rule and verdict to every row.
 
     The longest stated rule that fits decides and is named in `rule`. Other URLs have no rule name; the surest
-    mined rule decides them, or `otherwise` where none matches. A null URL, or one without "://", has an empty
+    rule mined from the URLs with one decides them, or `otherwise` where none matches. A null URL, or one without "://", has an empty
     host and path. All other columns stay, except older ones of these names; repeated rows are judged alike.
     """
     host, path = url_parts(F.col(url))
@@ -102,7 +103,7 @@ def judge_urls(pages: DataFrame, rules: list[StatedRule], url: str = "url", othe
     for rule in sorted(rules, key=lambda x: (len(x.name), x.name)):
         name, verdict = F.when(rule.fits(), rule.name).otherwise(name), F.when(rule.fits(), rule.verdict).otherwise(verdict)
     rows = rows.withColumns({"rule": name, "verdict": verdict, "tokens": url_tokens()})
-    index = _index(mine_rules(rows.select("tokens", "verdict"), min_support, min_confidence))
+    index = _index(mine_rules(rows.where("verdict is not null").select("tokens", "verdict"), min_support, min_confidence))
     shared = pages.sparkSession.sparkContext.broadcast(index)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
