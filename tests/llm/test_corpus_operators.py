@@ -110,6 +110,18 @@ def test_benchmark_items_are_found_whatever_surrounds_them(spark, corpus):
     assert decontamination.find_contamination(more, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    names = [[f"{letter}{at}" for at in range(size)] for size, letter in enumerate("abcdefghijkl", 1)]
+    items = spark.createDataFrame([(len(x), " ".join(x)) for x in names], "item_id long, text string")
+    documents = spark.createDataFrame([(len(x), f"some words {' '.join(x)} and more") for x in names] + [(90, "b1 b0 some words c2 c1 c0")], "doc_id long, text string")
+    found = decontamination.find_contamination(documents, items).collect()
+    assert sorted((x.doc_id, x.item_id) for x in found) == [(size, size) for size in range(1, 13)]
+    asked = spark.createDataFrame([(1, "Who leans there now", "Pisa"), (2, "Who sleeps there now", "Old Tom")], "item_id long, text string, answer string")
+    texts = spark.createDataFrame([(1, "who leans there now? Pisa!"), (2, "Who sleeps there now: old Tom."), (3, "Who sleeps there now: Tom, old")], "doc_id long, text string")
+    found = decontamination.find_contamination(texts, asked, answer="answer").collect()
+    assert sorted((x.doc_id, x.item_id) for x in found) == [(1, 1), (2, 2)]
+
+
 def test_text_scores_prefer_familiar_texts(spark, corpus):
     documents, texts = corpus
     scores = suffix_tree.score_texts(documents, F.col("doc_id") % 5 != 0)

@@ -86,9 +86,9 @@ class ItemIndex:
                 cursor[0] = int(items[cursor[1]]) if cursor[1] < len(items) else _END
 
 
-def _grams(words: Words, begin: int, end: int) -> np.ndarray:
-    """Distinct runs of three words, or of all where there are fewer, between two words."""
-    size = min(_GRAM, end - begin)
+def _grams(words: Words, begin: int, end: int, size: int = _GRAM) -> np.ndarray:
+    """Distinct runs of `size` words, or of all where there are fewer, between two words."""
+    size = min(size, end - begin)
     if size <= 0:
         return np.zeros(0, np.uint64)
     part = words._replace(starts=words.starts[begin:end], ends=words.ends[begin:end], hashes=words.hashes[begin:end], firsts=np.array([0, end - begin]))
@@ -150,7 +150,8 @@ def _hits(batch: pa.RecordBatch, index: ItemIndex, threshold: float, overlap: fl
         found = index.search(np.unique(own).tolist(), threshold)
         if not found:
             continue
-        grams = _grams(words, start, end), np.unique(words.hashes[start:end])
+        # A question or answer of one or two words is a single run of that length.
+        grams = np.concatenate([_grams(words, start, end, size) for size in range(1, _GRAM + 1)])
         for item, score in found:
             shares = [_share(part, grams) for part in (index.questions[item], index.answers[item])]
             entry = (score, *shares, int(start - words.firsts[text]))
@@ -178,9 +179,9 @@ def _promising(words: Words, terms: np.ndarray, known: np.ndarray, first_half: n
     return np.unique(begins[sums + index.common_share[item] >= threshold]).tolist()
 
 
-def _share(part: np.ndarray, grams: tuple[np.ndarray, ...]) -> float:
+def _share(part: np.ndarray, grams: np.ndarray) -> float:
     """Share of an item part's word runs found in a passage; an empty part is found in any."""
-    return 1.0 if not len(part) else float(max(np.isin(part, known).mean() for known in grams))
+    return 1.0 if not len(part) else float(np.isin(part, grams).mean())
 
 
 def find_contamination(
@@ -198,7 +199,7 @@ def find_contamination(
     """One row per document and benchmark item found in it: doc_id, item_id, score, overlaps and passage_start.
 
     `threshold` is the least BM25 score as a share of the item's score against itself, `overlap` the least share of
-    word triples of both question and answer in the passage. Without an answer column the last quarter of an
+    word triples of both question and answer in the passage; one of fewer words must be there whole. Without an answer column the last quarter of an
     item's words is its answer. Items are indexed and sent to the tasks in blocks of `block_items`, and every
     passage of every text meets every block. Null or empty texts and items match nothing; a repeated document
     gives repeated rows.
