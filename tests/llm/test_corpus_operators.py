@@ -159,6 +159,15 @@ def test_main_text_of_articles_and_of_pages_from_one_template(spark):
     assert all(x.n_chars == len(x.text) for x in found)
 
 
+def test_scripts_do_not_swallow_the_text_after_them():
+    codes = ["for(i=0;i<n;i++){x()}", "if(a<b)s='<!--'", "s='</p>'; // don't", "a<b&&c"]
+    for name in ("script", "STYLE"):
+        for code in codes:
+            for html in (f"<p>One<{name}>{code}</{name}><p>Two", f"<p>One<svg><{name}>{code}</{name}></svg><p>Two's"):
+                assert [x.text[:3] for x in pages.page_lines(html)] == ["One", "Two"]
+    assert [x.text for x in pages.page_lines("<p>One<script>i<n;i++")] == ["One"]
+
+
 def test_url_rules_and_mined_rules(spark):
     urls = ["http://X.Net/a?b", "http://www.example.net/en/1", "https://example.com/de/", "ftp://a.org/fr/#x", "http://inet/a", "//x", None, "http://x.net?/"]
     rows = spark.createDataFrame([(at, url, "kept") for at, url in enumerate(urls)], "page_id long, url string, tokens string")

@@ -27,6 +27,8 @@ _WORD = re.compile(r"[a-z]+")
 
 # Elements whose content is code or is shown nowhere on the page.
 _HIDDEN = frozenset("script style template noscript title textarea select option svg math iframe object canvas".split())
+# Elements whose content has no tags; only their own end tag ends them.
+_RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "style", "title", "textarea", "iframe")}
 # Elements that hold a page's frame instead of its main text.
 _FRAME = frozenset("nav header footer aside form button menu dialog".split())
 # Words of a class, id or role that mark such a frame on a general element.
@@ -66,8 +68,13 @@ def page_lines(html: str) -> list[Line]:
         if text:
             lines.append(Line(text, main, frame))
 
-    for token in _TOKEN.finditer(html):
+    at = 0
+    while token := _TOKEN.search(html, at):
+        at = token.end()
         ending, name = token[1], (token[2] or "").lower()
+        if name in _RAW_END and not ending and not token[3].endswith("/"):
+            end = _RAW_END[name].search(html, at)
+            at = end.start() if end else len(html)
         if hidden:
             if not (ending and name == hidden):
                 continue
