@@ -159,6 +159,14 @@ def test_main_text_of_articles_and_of_pages_from_one_template(spark):
     assert all(x.n_chars == len(x.text) for x in found)
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    plain = page("<div>Daily paper</div><p>{}</p><div>Call us</div>")
+    urls = ["http://c.d/1", "https://c.d/1", "http://c.d/1?ref=x", "http://c.d/1#top", "http://c.d/1"]
+    rows = [(at, url, plain.replace("{}", "Rain today")) for at, url in enumerate(urls)] + [(4, "http://c.d/1", plain.replace("{}", "Rain today")), (9, "http://c.d/2", plain.replace("{}", "Sun today"))]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), ranges=1).collect()
+    assert sorted((x.page_id, x.url, x.text) for x in found) == sorted((at, url, "Sun today" if at == 9 else "Rain today") for at, url, _ in rows)
+
+
 def test_scripts_do_not_swallow_the_text_after_them():
     codes = ["for(i=0;i<n;i++){x()}", "if(a<b)s='<!--'", "s='</p>'; // don't", "a<b&&c"]
     for name in ("script", "STYLE"):

@@ -1,8 +1,9 @@
 """Main text of web pages, by comparing each page with its nearest neighbours in URL order.
 
 Pages of one host whose paths are close usually come from one template. Pages are laid out by host and path;
-each is aligned with the page before and after it by the longest common subsequence of their text lines, and
-lines found in both are the template's: they go. Lines inside an article element are exempt, since a story that
+each is aligned with the nearest page before and after it that has other text, by the longest common subsequence of
+their text lines, and lines found in both are the template's: they go. Copies of a page are passed over, since they
+share the main text too. Lines inside an article element are exempt, since a story that
 two pages carry is still their main text. What a page says about itself is used as well: lines inside menus,
 headers, footers, sidebars, forms, notices, adverts and reader comments never count as main text, and a page with
 an article has its main text there.
@@ -160,8 +161,8 @@ def _bounds(keys: DataFrame, ranges: int) -> list[tuple]:
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", ranges: int | None = None) -> DataFrame:
     """Main text of every page: columns page_id, url, text (empty if there is none) and n_chars.
 
-    Each page is compared with its neighbours in the order of host, path and id, so a host with very many pages
-    spreads over many tasks; the first page of a range has its neighbour on one side only. Null html is an empty
+    Each page is compared with its nearest neighbours with other lines in the order of host, path and id, so a host with
+    very many pages spreads over many tasks; the first page of a range has its neighbour on one side only. Null html is an empty
     page; null URLs count as one host. Repeated rows stay and get the same text.
     """
     ranges = ranges or 4 * pages.sparkSession.sparkContext.defaultParallelism
@@ -187,12 +188,13 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = here = None
-        for after in _unpacked(batches):
-            if here:
-                yield _compared(before, here, after)
-            before, here = here, after
-        if here:
-            yield _compared(before, here, None)
+        copies: list[tuple] = []
+        for page, url, *after in _unpacked(batches):
+            if after != here:
+                yield from _compared(before, here, after, copies)
+                before, here, copies = here, after, []
+            copies.append((page, url))
+        yield from _compared(before, here, None, copies)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -218,9 +220,11 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield page.as_py(), url.as_py(), (place.as_py(), host.as_py()), lines
 
 
-def _compared(before: tuple | None, here: tuple, after: tuple | None) -> tuple:
-    near = [other[3] for other in (before, after) if other and other[2] == here[2]]
-    return here[0], here[1], main_text(here[3], near)
+def _compared(before: list | None, here: list | None, after: list | None, copies: list[tuple]) -> Iterator[tuple]:
+    """Id, URL and main text of all copies of a page, given as range with host, and lines."""
+    if here:
+        text = main_text(here[1], [other[1] for other in (before, after) if other and other[0] == here[0]])
+        yield from ((page, url, text) for page, url in copies)
 
 
 def _answers(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
