@@ -139,9 +139,30 @@ def test_text_scores_prefer_familiar_texts(spark, corpus):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
-def test_next_symbol_chances_sum_to_one(corpus):
-    tree = suffix_tree.fit_suffix_tree(corpus[0])
-    assert np.allclose((10.0**tree.chances).sum(axis=1), 1, atol=1e-4)
+def test_next_symbol_chances_sum_to_one(spark, corpus):
+    symbols = [x for x in range(256) if not (65 <= x <= 90 or x in (9, 11, 12, 13))]
+    counts = {}
+    for text in corpus[1].values():
+        data = b"\n" * 5 + " ".join(words_of((text or "").translate(LOWER))).encode() + b"\n"
+        for at in range(5, len(data)):
+            key = int.from_bytes(data[at - 5 : at + 1], "big")
+            counts[key] = counts.get(key, 0) + 1
+    contexts = sorted({key >> 8 for key in counts}, key=lambda x: (-sum(counts.get(x << 8 | s, 0) for s in symbols), x))[:300]
+    seen = {**{context << 8 | symbol: 0 for context in contexts for symbol in symbols}, **counts}
+    chances = suffix_tree.run_chances(spark.createDataFrame([(key, n, n) for key, n in seen.items()], "key long, n long, uses long"))
+    sums = {context: 0.0 for context in contexts}
+    for row in chances.collect():
+        if row.key >> 8 in sums:
+            sums[row.key >> 8] += 10.0**row.chance
+    assert np.allclose(list(sums.values()), 1, atol=1e-4)
+
+
+def test_contexts_stay_known_in_a_large_corpus(spark):
+    filler = spark.range(400).select(F.expr("repeat('la ', 10000)").alias("text"))
+    phrase = spark.range(40).select(F.lit("qxjzkvwy").alias("text"))
+    documents = filler.union(phrase).select(F.lit(0).alias("doc_id"), "text").union(spark.createDataFrame([(1, "qxjzkvwy")], "doc_id int, text string"))
+    found = suffix_tree.score_texts(documents, F.col("doc_id") == 0).where("doc_id = 1").first()
+    assert found.score > -8
 
 
 def page(body):
