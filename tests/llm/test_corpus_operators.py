@@ -165,6 +165,13 @@ def test_contexts_stay_known_in_a_large_corpus(spark):
     assert found.score > -8
 
 
+def test_letters_of_a_less_common_script_are_told_apart(spark):
+    latin = [(0, string.ascii_lowercase + string.digits + string.punctuation)] * 50
+    documents = spark.createDataFrame([*latin, (0, "ααα " * 10), (0, "ω"), (1, "ααα"), (2, "ωωω")], "doc_id int, text string")
+    found = {x.doc_id: x.score for x in suffix_tree.score_texts(documents, F.col("doc_id") == 0).where("doc_id > 0").collect()}
+    assert found[1] > found[2] + 1
+
+
 def page(body):
     return f"<!doctype html><html><head><title>No</title><script>x='</p>'</script></head><body>{body}</body></html>"
 
