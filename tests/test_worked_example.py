@@ -65,6 +65,8 @@ def test_monthly_revenue_and_order_value(shop):
     _, goods, orders, lines = shop
     assert rows(revenue.monthly_revenue(orders, lines)) == [
         (d("2023-01-01"), D("20.00")), (d("2023-02-01"), D("140.00")), (None, D("5.00"))]
+    assert rows(revenue.revenue_growth(revenue.monthly_revenue(orders, lines))) == [
+        (d("2023-01-01"), D("20.00"), None), (d("2023-02-01"), D("140.00"), D("600.00")), (None, D("5.00"), None)]
     assert rows(revenue.aov_by_category(orders, lines, goods)) == [("Home", D("55.00")), ("Office", D("13.75"))]
     assert rows(revenue.payment_share(orders)) == [(0.3,)]
 

@@ -14,8 +14,9 @@ extracts are reproducible. Pass ``F.current_date()`` for figures as of today.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.plans import cohorts, customers, products, revenue, reviews, statistics
+from tillroll.plans import accounts, baskets, cohorts, customers, products, restatements, revenue, reviews, statistics
 from tillroll.plans.common import as_of_date
 from tillroll.plans.warehouse import RetailData
 from tillroll.session import scratch_folder
@@ -249,6 +250,21 @@ def approx_product_unique_customers(spark: SparkSession, folder: Source) -> Data
                                                       _lines(d), _products(d))
 
 
+def products_bought_together(spark: SparkSession, folder: Source) -> DataFrame:
+    return baskets.products_bought_together(_lines(RetailData.of(spark, folder), ["order_id", "product_id"]))
+
+
+def revenue_restatements(spark: SparkSession, folder: str, close_days: int = 5) -> DataFrame:
+    """Needs the raw extracts: current tables no longer hold the versions that an earlier close saw."""
+    d = RetailData(spark, folder)
+    return restatements.revenue_restatements(d.clean("orders"), d.clean("order_items"), close_days)
+
+
+def link_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Needs the raw extracts: current tables no longer hold the emails that accounts had earlier."""
+    return accounts.link_accounts(RetailData(spark, folder).clean("customers"))
+
+
 # --- models --------------------------------------------------------------------------
 
 def customer_segments_kmeans(spark: SparkSession, folder: Source, as_of: str | Column | None = None,
@@ -275,3 +291,13 @@ def churn_risk_scores(spark: SparkSession, folder: Source, as_of: str | Column |
     d = RetailData.of(spark, folder)
     orders = _orders(d, reuse=True)
     return churn(d.current("customers", ["customer_id"]), orders, as_of_date(orders, as_of))
+
+
+def product_demand_forecast(spark: SparkSession, folder: Source, as_of: str | Column | None = None) -> DataFrame:
+    """Units per product in the three months up to ``as_of``, forecast from the orders dated before them."""
+    from tillroll.models.demand import forecast_demand
+
+    d = RetailData.of(spark, folder)
+    orders = _orders(d, ["order_id", "order_date"], reuse=True)
+    cutoff = spark.range(1).select(F.add_months(as_of_date(orders, as_of), -3)).first()[0]
+    return forecast_demand(orders, _lines(d, ["order_id", "product_id", "quantity"]), cutoff)
