@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_pairs, decontamination, languages, pages, shingle_join, substrings, suffix_tree, toxicity, url_rules, vector_search
+from tillroll.llm import byte_pairs, decontamination, languages, pages, shingle_join, simhash, substrings, suffix_tree, toxicity, url_rules, vector_search
 
 SITE_RULES = [
     url_rules.StatedRule("block", "net", "/"),
@@ -96,3 +96,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     scores = suffix_tree.score_texts(documents, trains=_fold(7) != 2)
     return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the smallest id among its near copies."""
+    return simhash.group_near_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
