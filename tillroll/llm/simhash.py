@@ -106,26 +106,24 @@ def _lowest(size: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
     """Columns of some thousand sorted rows at a time, cut only where the keys change, and the place where each group starts."""
-    kept: list[pa.RecordBatch] = []
+    kept: dict[str, np.ndarray] = {}
 
-    def columns() -> tuple[dict[str, np.ndarray], np.ndarray]:
-        table = pa.Table.from_batches(kept)
-        values = {name: table.column(name).to_numpy() for name in table.column_names}
-        new = np.zeros(table.num_rows, bool)
-        new[:1] = True
-        for key in keys:
-            new[1:] |= values[key][1:] != values[key][:-1]
-        return values, np.flatnonzero(new)
+    def starts() -> np.ndarray:
+        new = np.ones(len(kept[keys[0]]), bool)
+        new[1:] = np.logical_or.reduce([kept[key][1:] != kept[key][:-1] for key in keys])
+        return np.flatnonzero(new)
 
     for batch in batches:
         for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            kept.append(batch.slice(at, _ROWS_AT_ONCE))
-            values, starts = columns()
-            if starts[-1]:
-                yield {name: x[: starts[-1]] for name, x in values.items()}, starts[:-1]
-                kept = [pa.RecordBatch.from_arrays([pa.array(x[starts[-1] :]) for x in values.values()], list(values))]
+            more = batch.slice(at, _ROWS_AT_ONCE)
+            more = {name: more.column(name).to_numpy() for name in more.schema.names}
+            kept = {name: np.concatenate([kept[name], x]) for name, x in more.items()} if kept else more
+            *whole, last = starts()
+            if whole:
+                yield {name: x[:last] for name, x in kept.items()}, np.array(whole)
+                kept = {name: x[last:] for name, x in kept.items()}
     if kept:
-        yield columns()
+        yield kept, starts()
 
 
 def near_fingerprints(prints: DataFrame, budget: int = 4) -> DataFrame:
