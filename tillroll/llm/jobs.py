@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_pairs, decontamination, languages, pages, shingle_join, simhash, substrings, suffix_tree, toxicity, url_rules, vector_search
+from tillroll.llm import byte_pairs, decontamination, languages, pages, ranked_search, shingle_join, simhash, substrings, suffix_tree, toxicity, url_rules, vector_search
 
 SITE_RULES = [
     url_rules.StatedRule("block", "net", "/"),
@@ -101,3 +101,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document, and the smallest id among its near copies."""
     return simhash.group_near_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
