@@ -265,3 +265,16 @@ def test_empty_table(spark):
                url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string"), SITE_RULES), pages.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string"))]
     assert [x.count() for x in results] == [0] * 8
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_short_texts_that_share_a_phrase_lose_no_link(spark, monkeypatch):
+    """Thousands of short texts repeat one phrase and differ otherwise, but for pairs that must be found."""
+    monkeypatch.setattr(shingle_join, "_CROWD", 10)
+    draw = random.Random(12)
+    phrase = "all of these made up texts have this phrase in common"
+    texts = [f"{' '.join(str(draw.random()) for _ in range(draw.randint(3, 20)))} {phrase}" for _ in range(3000)]
+    pairs = [(at, 3000 + at // 7) for at in range(0, 3000, 7)]
+    texts += [texts[at] + " end" for at, _ in pairs]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.doc_id: x.component_id for x in shingle_join.group_similar(documents, size=2, percent=85).collect()}
+    assert found == {**{at: at for at in range(3000)}, **{copy: at for at, copy in pairs}}

@@ -93,19 +93,20 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the languages named in `label` from rows where `trains` holds.
 
-    About `sample_rows` rows are drawn by a hash of their text, as many for each language (all rows of a rare
-    one); each gives the subword shares of its whole text. Rows without text or label are left out. A table
+    About `sample_rows` distinct texts are drawn by their hash, as many for each language (all of a rare one); each
+    gives the subword shares of its whole text, however many copies it has. Rows without text or label are left out. A table
     without any labelled row gives a model without languages, which answers "und" throughout.
     """
     known = documents.select(F.col(text).alias("text"), F.col(label).alias("label"), trains.alias("trains"))
     known = known.where("trains and text is not null and label is not null")
-    sizes = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
+    known = known.withColumn("hash", F.xxhash64("text"))
+    sizes = {row.label: row["count"] for row in known.select("label", "hash").distinct().groupBy("label").count().collect()}
     if not sizes:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0)
     labels = tuple(sorted(sizes))
     quota = sample_rows / len(labels)
     share = F.element_at(F.create_map(*(F.lit(x) for name in labels for x in (name, min(1.0, quota / sizes[name])))), F.col("label"))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).select("text", "label")
+    drawn = known.where(F.pmod("hash", F.lit(1_000_003)) < share * 1_000_003).groupBy("label", "hash").agg(F.min("text").alias("text")).select("text", "label")
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

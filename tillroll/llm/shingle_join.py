@@ -7,8 +7,13 @@ longer than d words then has an equal word in both documents (pigeonhole). Docum
 band, and meeting pairs are verified on their whole shingle sets.
 
 A group that shares a word is first tested against its smallest id only. Its members are compared with each other
-just where that has not connected them already, and after a bit sketch of either set, one bit flipped per shingle,
-has shown that they can be similar. Groups of copies therefore cost about one test per member.
+just where that has not connected them already. Groups of copies therefore cost about one test per member. Long texts
+with much in common share many words; of the groups with the very same members, one is compared. Before whole sets are
+fetched, their sizes and a bit sketch of each, one bit flipped per shingle, have to show that they can be similar.
+
+A phrase that thousands of otherwise different texts repeat makes a crowded group. Sketches are a few words longer than
+pigeonhole needs, so similar documents share that many words more. A document in no more crowded groups than that leaves
+them: whatever is similar to it also meets it in a group of ordinary size.
 """
 
 from __future__ import annotations
@@ -17,15 +22,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components
 from tillroll.llm.words import mix, shingles, slices, split_words
+from tillroll.operators.components import connected_components
+from tillroll.operators.joins import join_spread
 
 # Sets below this size meet on their smallest shingles instead of sketch words, many of which would be empty.
 _SMALL = 64
-_BITS = 4
+# Keys that similar sets share at least beyond the first, and the members from which on a key is crowded.
+_SLACK = 4
+_CROWD = 50
+# Length of a bit sketch in longs.
+_BITS = 16
 
 
 class _Bands:
@@ -39,14 +49,19 @@ class _Bands:
         self.cuts = np.array(cuts)
         self.differ = (self.cuts[1:] - 1) * (100 - percent) // percent
         self.spare = 2 + self.differ // 16
-        self.words = self.differ + 1 + self.spare
+        self.words = self.differ + 1 + self.spare + _SLACK
+
+
+def _in_class(keys: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+    return keys & ~np.uint64(3) | np.uint64(number)
 
 
 def _sketch_keys(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, bands: _Bands, lower: int) -> tuple[np.ndarray, np.ndarray]:
     """Text and key of each sketch word of the sets in band b, for their meeting with band b - lower and up.
 
-    Empty words are left out: a sketch has `spare` words more than pigeonhole needs, so similar documents share a
-    filled one too. Only a set with more empty words than that keeps them all.
+    Empty words are left out: a sketch has `spare` words more for them, so similar documents share enough filled ones.
+    Only a set with more empty words than that keeps them all. The last two bits of a key tell the bands it is for
+    from the other ones of the same document.
     """
     band = np.searchsorted(bands.cuts, sizes, "right") - 1 - lower
     length = np.where(band >= 0, bands.words[np.maximum(band, 0)], 0)
@@ -59,16 +74,17 @@ def _sketch_keys(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, band
     empty = np.bincount(text[words == 0], minlength=len(sizes))
     kept = (words != 0) | (empty > bands.spare[np.maximum(band, 0)])[text]
     place = np.arange(len(words)) - base[text]
-    return text[kept], mix(words[kept] ^ mix((band[text] * 1_000_003 + place + 1).astype(np.uint64)[kept]))
+    keys = mix(words[kept] ^ mix((band[text] * 1_000_003 + place + 1).astype(np.uint64)[kept]))
+    return text[kept], _in_class(keys, (band[text][kept] & 1).astype(np.uint64))
 
 
 def _small_keys(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest shingles of small sets: if two are similar, they have one of these in common."""
+    """The smallest shingles of small sets: if two are similar, they have 1 + _SLACK of these in common, or all that they share."""
     first = np.cumsum(sizes) - sizes
     rank = np.arange(len(owners)) - first[owners]
-    most = sizes - (sizes * percent + 99) // 100 + 1
+    most = sizes - (sizes * percent + 99) // 100 + 1 + _SLACK
     kept = (sizes * percent <= (_SMALL - 1) * 100)[owners] & (rank < most[owners])
-    return owners[kept], hashes[kept]
+    return owners[kept], _in_class(hashes[kept], 2)
 
 
 def _fold_ids(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -115,15 +131,14 @@ def shingle_sets(documents: DataFrame, size: int, doc_id: str = "doc_id", text:
         for batch in slices(batches, "text"):
             owners, hashes = shingles(split_words(batch.column("text"), lower=True), size)
             sizes = np.bincount(owners, minlength=batch.num_rows)
-            sums = np.zeros((2 + _BITS, batch.num_rows), np.uint64)
+            sums = np.zeros((2, batch.num_rows), np.uint64)
+            flips = np.zeros(batch.num_rows * _BITS, np.uint64)
+            np.bitwise_xor.at(flips, owners * _BITS + (hashes % np.uint64(_BITS)).astype(np.int64), np.uint64(1) << (hashes >> np.uint64(58)))
             full = sizes > 0
             if full.any():
                 begins = (np.cumsum(sizes) - sizes)[full]
                 sums[0, full], sums[1, full] = np.add.reduceat(hashes, begins), np.add.reduceat(mix(hashes + np.uint64(1)), begins)
-                for word in range(_BITS):
-                    bit = np.where(hashes % np.uint64(_BITS) == word, np.uint64(1) << (hashes >> np.uint64(58)), np.uint64(0))
-                    sums[2 + word, full] = np.bitwise_xor.reduceat(bit, begins)
-            digests = [pa.array(row.view(np.int64), mask=~full) for row in sums]
+            digests = [pa.array(row.view(np.int64), mask=~full) for row in (*sums, *np.ascontiguousarray(flips.reshape(-1, _BITS).T))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), *digests], names)
 
     names = ["doc_id", "n_shingles", "digest", "digest2", *(f"bits{x}" for x in range(_BITS))]
@@ -150,13 +165,43 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(common * 100 >= (F.size("shingles") + F.size("others") - common) * percent).select("first", "doc_id")
 
 
-def _may_be_similar(percent: int) -> Column:
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (first, doc_id) whose whole shingle sets reach the threshold."""
+    if pairs.isEmpty():
+        return pairs
+    return _similar(pairs, _member_sets(pairs.select(F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct(), texts, size), percent)
+
+
+def _shape() -> Column:
+    """Size and bit sketch of a set."""
+    return F.struct("n_shingles", *[f"bits{x}" for x in range(_BITS)])
+
+
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
     """Sizes are close enough, and the bit sketches differ in no more bits than the sets may differ in shingles."""
-    bits = sum((F.bit_count(F.col(f"x.bits{x}").bitwiseXOR(F.col(f"y.bits{x}"))) for x in range(_BITS)), F.lit(0))
-    one, two = F.col("x.n_shingles"), F.col("y.n_shingles")
+    bits = sum((F.bit_count(F.col(f"{x}.bits{n}").bitwiseXOR(F.col(f"{y}.bits{n}"))) for n in range(_BITS)), F.lit(0))
+    one, two = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     return (F.least(one, two) * 100 >= F.greatest(one, two) * percent) & (bits * (100 + percent) <= (one + two) * (100 - percent))
 
 
+def _unsettled(met: DataFrame, roots: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Members (key, doc_id, root) of the keys whose documents are not all connected yet, each set of members once."""
+    crowded = met.groupBy("key").agg(F.count("*").alias("others")).where("others > 1").select("key")
+    members = met.select("key", F.explode(F.array("first", "doc_id")).alias("id")).distinct().join(crowded, "key", "left_semi")
+    members = members.join(roots, "id", "left").select("key", F.col("id").alias("doc_id"), F.coalesce("root", "id").alias("root")).checkpoint()
+
+    crowded = F.count("*").over(Window.partitionBy("key")) > _CROWD
+    kind = F.col("key").bitwiseAND(F.lit(3))
+    slack = F.least(F.lit(_SLACK), F.ceil(F.col("n_shingles") * percent / 100) - 1)
+    counted = members.join(known.select("doc_id", "n_shingles"), "doc_id").withColumn("crowded", crowded).withColumn("kind", kind)
+    counted = counted.withColumn("crowds", F.count_if("crowded").over(Window.partitionBy("doc_id", "kind")))
+    members = counted.where(~F.col("crowded") | (F.col("crowds") > slack)).select("key", "doc_id", "root").checkpoint()
+
+    digests = [F.bit_xor(F.xxhash64("doc_id")).alias("a"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("b")]
+    apart = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), *digests).where("low < high")
+    return members.join(apart.groupBy("n", "a", "b").agg(F.min("key").alias("key")), "key", "left_semi")
+
+
 def group_similar(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest id it is linked with directly or not.
 
@@ -169,25 +214,24 @@ def group_similar(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     sets = shingle_sets(documents, size, doc_id, text).checkpoint()
     known = sets.where("doc_id is not null and n_shingles > 0")
     copies = known.groupBy("digest", "digest2").agg(F.min("doc_id").alias("own"), F.count("*").alias("members"))
-    twins = known.join(copies.where("members > 1"), ["digest", "digest2"]).where("doc_id != own").select("doc_id", "own").checkpoint()
+    copies = copies.where("members > 1").select("digest", F.col("digest2").alias("same2"), "own")
+    twins = join_spread(known.select("doc_id", "digest", "digest2"), copies, "digest").where("digest2 = same2 and doc_id != own").select("doc_id", "own").checkpoint()
 
     met = _meetings(_meeting_keys(texts, size, percent))
     own = F.coalesce("own", "doc_id").alias("doc_id")
     met = met.join(twins, "doc_id", "left").select("key", "first", own)
     met = met.join(twins.toDF("first", "own"), "first", "left").select("key", F.coalesce("own", "first").alias("first"), "doc_id")
     met = met.where("first != doc_id").distinct().checkpoint()
-    whole = _member_sets(met.select(F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct(), texts, size)
-    links = _similar(met.select("first", "doc_id").distinct(), whole, percent)
+    shapes = known.select("doc_id", _shape().alias("shape"))
+    pairs = join_spread(met.select("first", "doc_id").distinct().checkpoint(), shapes.toDF("first", "x"), "first").join(shapes.toDF("doc_id", "y"), "doc_id")
+    links = _verified(pairs.where(_may_be_similar("x", "y", percent)).select("first", "doc_id").checkpoint(), texts, size, percent)
     roots = connected_components(links)
 
-    crowded = met.groupBy("key").agg(F.count("*").alias("others")).where("others > 1").select("key")
-    members = met.select("key", F.explode(F.array("first", "doc_id")).alias("id")).distinct().join(crowded, "key", "left_semi")
-    members = members.join(roots, "id", "left").select("key", F.col("id").alias("doc_id"), F.coalesce("root", "id").alias("root"))
-    apart = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    members = members.join(apart, "key", "left_semi").join(known.drop("digest", "digest2"), "doc_id").checkpoint()
-    rest = members.alias("x").join(members.alias("y"), F.expr("x.key = y.key and x.doc_id < y.doc_id and x.root != y.root") & _may_be_similar(percent))
-    rest = rest.select(F.col("x.doc_id").alias("first"), F.col("y.doc_id").alias("doc_id")).distinct().join(met.select("first", "doc_id"), ["first", "doc_id"], "left_anti").checkpoint()
-    late = _similar(rest, whole, percent) if rest.take(1) else rest
+    members = _unsettled(met, roots, known, percent).join(shapes, "doc_id").checkpoint()
+    one, two = (members.toDF(*(f"{side}_{c}" for c in members.columns)) for side in ("x", "y"))
+    apart = (F.col("x_key") == F.col("y_key")) & (F.col("x_doc_id") < F.col("y_doc_id")) & (F.col("x_root") != F.col("y_root"))
+    rest = one.join(two, apart & _may_be_similar("x_shape", "y_shape", percent)).select(F.col("x_doc_id").alias("first"), F.col("y_doc_id").alias("doc_id")).distinct()
+    late = _verified(rest.join(met.select("first", "doc_id"), ["first", "doc_id"], "left_anti").checkpoint(), texts, size, percent)
     roots = connected_components(roots.toDF("doc_id", "first").unionByName(late).unionByName(twins.toDF("doc_id", "first")))
     answer = sets.select("doc_id", "n_shingles").join(roots.toDF("doc_id", "root"), "doc_id", "left")
     return answer.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
