@@ -24,12 +24,13 @@ def join_spread(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner",
     HOT_SHARE * salts rows. A row's part follows from its own values, so a
     task that runs again deals it the same way. ``rows`` is read twice, once to
     count its keys: pass a pinned or stored table. ``how`` is inner or left.
+    Rows without a key match nothing; a left join deals them to the parts too.
     """
     hot = hot_keys(rows, key)
-    if not hot:
+    if not hot and how == "inner":
         return rows.join(facts, key, how)
     others = [F.col(c) for c in rows.columns if c != key] or [F.col(key)]
-    part = F.when(F.col(key).isin(hot), F.pmod(F.xxhash64(*others), F.lit(salts))).otherwise(0)
+    part = F.when(F.col(key).isNull() | F.col(key).isin(hot), F.pmod(F.xxhash64(*others), F.lit(salts))).otherwise(0)
     parts = F.when(F.col(key).isin(hot), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))
     dealt = rows.withColumn("_part", part.cast("long"))
     return dealt.join(facts.withColumn("_part", F.explode(parts)), [key, "_part"], how).drop("_part")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.components import connected_components
 from tillroll.operators.current import CURRENT_TABLES_SQL
 from tillroll.operators.joins import join_spread
+from tillroll.operators.similar import similar_texts
 
 
 def link_accounts(customers: DataFrame) -> DataFrame:
@@ -30,6 +31,18 @@ def link_accounts(customers: DataFrame) -> DataFrame:
     return join_spread(accounts, sizes, "person_id").select("customer_id", "person_id", "accounts")
 
 
+def misspelt_duplicates(customers: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of customers born on the same day whose names are at most ``max_edits`` edits apart.
+
+    Names are compared in lower case with each run of white space as one
+    space; records without a name or a date of birth match nothing. Returns
+    customer_a (the smaller id), customer_b and edits.
+    """
+    name = F.regexp_replace(F.lower("name"), r"(?U)\s+", " ")
+    people = customers.select("customer_id", "dob", name.alias("name"))
+    return similar_texts(people, "customer_id", "dob", "name", max_edits).withColumnsRenamed({"id_a": "customer_a", "id_b": "customer_b"})
+
+
 # --- reference SQL -------------------------------------------------------------
 
 # Every pair of ids that a chain of shared emails joins, in steps.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,6 +18,7 @@ from tillroll.plans import reports
 from tillroll.plans.warehouse import RetailData
 from tillroll.session import checkpoint_root, scratch_folder
 from tillroll.sources.raw import read_raw_tables
+from tillroll.sources.retention import TableStore, stored_versions
 from tillroll.sources.tables import append_table, read_table, write_table
 
 ETL_REPORT = "table_name string, rows_read bigint, rows_written bigint, error string"
@@ -224,3 +226,46 @@ def daily_incremental_load_job(spark: SparkSession, folder: str, batches: int =
     incremental_load(spark, raw, root)
     return incremental_load(spark, raw, root)
 
+
+
+# --- repeated full loads -------------------------------------------------------------
+
+YEARLY_REPORT = "table_name string, load_year int, current_rows long, reader_rows long, versions_left long"
+
+
+def reload_by_year(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replace all five tables once per year of extracts, keeping only one version of each in storage.
+
+    Each load holds everything extracted up to the end of its year. Readers
+    that opened the tables before a load still get the rows they opened after
+    it, and replaced versions go as soon as nobody reads them. Returns a row
+    per table and load with its rows, the rows its reader got and the versions left.
+    """
+    raw = read_raw_tables(spark, folder)
+    store = TableStore(spark, target or scratch_folder(spark, "yearly-loads"))
+    extracted = reduce(DataFrame.unionByName, [rows.select(F.year(utc_date(F.col("extracted_at"))).alias("year")) for rows in raw.values()])
+    # one row per year
+    years = sorted(row.year for row in extracted.dropna().distinct().collect())
+
+    def load(table: str, year: int) -> tuple:
+        reader = store.open(table) if year != years[0] else None
+        end = int(dt.datetime(year + 1, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+        rows = raw[table].where(F.col("extracted_at") < F.timestamp_micros(F.lit(end)))
+        path = store.write(clean_table(rows, table), table)
+        store.remove_replaced(table)
+        seen = None
+        if reader:
+            with reader:
+                seen = reader.rows.count()
+            store.remove_replaced(table)
+        return table, year, spark.read.parquet(path).count(), seen, stored_versions(spark, store.root, table)
+
+    report = []
+    for year in years:
+        with ThreadPoolExecutor(max_workers=len(schemas.TABLES)) as pool:
+            report += pool.map(inheritable_thread_target(spark)(load), schemas.TABLES, [year] * len(schemas.TABLES))
+    return spark.createDataFrame(report, YEARLY_REPORT)
+
+
+def reload_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reload_by_year(spark, folder)

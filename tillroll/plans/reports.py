@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import accounts, baskets, cohorts, customers, products, restatements, revenue, reviews, statistics
+from tillroll.plans import accounts, audience, baskets, cohorts, cube, customers, products, repurchase, restatements, revenue, reviews, statistics
 from tillroll.plans.common import as_of_date
 from tillroll.plans.warehouse import RetailData
 from tillroll.session import scratch_folder
@@ -265,6 +265,28 @@ def link_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.link_accounts(RetailData(spark, folder).clean("customers"))
 
 
+def repurchase_curve(spark: SparkSession, folder: Source, as_of: str | Column | None = None) -> DataFrame:
+    orders = _orders(RetailData.of(spark, folder), ["order_id", "order_date", "customer_id"], reuse=True)
+    return repurchase.repurchase_curve(orders, as_of_date(orders, as_of))
+
+
+def sales_cube(spark: SparkSession, folder: Source, target: str | None = None) -> DataFrame:
+    """Write the summary as table sales_cube under ``target``; return it."""
+    d = RetailData.of(spark, folder)
+    summary = cube.sales_cube(d.current("customers", ["customer_id", "country"]), _orders(d, ["order_id", "order_date", "customer_id"]),
+                              d.current("order_items", LINE_VALUE, reuse=True), _products(d))
+    target = target or scratch_folder(spark, "sales-cube")
+    write_table(summary, target, "sales_cube")
+    return read_table(spark, target, "sales_cube")
+
+
+def buyers_across_periods(spark: SparkSession, folder: Source, periods: DataFrame | None = None, target: str | None = None) -> DataFrame:
+    """Store each day's buyers under ``target`` and compare ``periods`` by them; by default every two months."""
+    orders = _orders(RetailData.of(spark, folder), ["order_id", "order_date", "customer_id"])
+    daily = audience.store_daily_buyers(orders, target or scratch_folder(spark, "daily-buyers"))
+    return audience.buyers_across(daily, audience.month_pairs(daily) if periods is None else periods)
+
+
 # --- models --------------------------------------------------------------------------
 
 def customer_segments_kmeans(spark: SparkSession, folder: Source, as_of: str | Column | None = None,

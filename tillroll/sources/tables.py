@@ -18,7 +18,8 @@ A table that is upserted again and again is written in key buckets. Each write
 holds new versions of the buckets it touched, and readers take the newest
 committed version of every bucket, so the others are neither read nor written.
 
-Old versions are kept; expiring them is left to the storage's housekeeping.
+Old versions are kept. Tables written through ``retention.TableStore`` can have them removed; for others that is left to
+the storage's housekeeping.
 """
 
 from __future__ import annotations
@@ -40,7 +41,12 @@ def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _filesystem(spark: SparkSession, path: str):
+def new_version(root: str, name: str) -> str:
+    """Path for the next version of a table."""
+    return f"{table_path(root, name)}/{_new_version()}"
+
+
+def file_system(spark: SparkSession, path: str):
     """The Hadoop FileSystem holding ``path`` (HDFS, object stores, local), and the path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,7 +55,7 @@ def _filesystem(spark: SparkSession, path: str):
 
 def _committed(spark: SparkSession, root: str, name: str, kinds: str) -> list[str]:
     """Paths of a table's complete folders whose names start with one of ``kinds``, oldest first."""
-    fs, base = _filesystem(spark, table_path(root, name))
+    fs, base = file_system(spark, table_path(root, name))
     if not fs.exists(base):
         return []
     jvm = spark.sparkContext._jvm
@@ -78,7 +84,7 @@ def table_buckets(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     """The newest committed folder of every key bucket of a table; empty if it is not written in buckets."""
     newest = {}
     for version in _committed(spark, root, name, "b"):
-        fs, folder = _filesystem(spark, version)
+        fs, folder = file_system(spark, version)
         paths = [status.getPath() for status in fs.listStatus(folder) if status.isDirectory()]
         newest.update({path.getName().removeprefix("bucket="): path.toString() for path in paths})
     return newest
@@ -96,7 +102,7 @@ def write_table(df: DataFrame, root: str, name: str, count_rows: bool = False) -
     The count is taken from the committed version itself (Parquet footers),
     so it reports what readers will see.
     """
-    path = f"{table_path(root, name)}/{_new_version()}"
+    path = new_version(root, name)
     df.write.mode("errorifexists").parquet(path)
     if not count_rows:
         return path, None
