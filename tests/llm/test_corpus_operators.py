@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import re
 import string
 
@@ -100,6 +101,25 @@ def test_best_products_with_ties_and_unusable_vectors(spark):
     assert {tuple(x) for x in found} == want
 
 
+def test_vectors_without_components_and_repeated_ids(spark):
+    vectors = spark.createDataFrame([(1, []), (2, []), (3, [1.0]), (4, [2.0]), (4, [2.0])], "vec_id long, embedding array<float>")
+    rows = vector_search.quantize_vectors(vectors)
+    found = vector_search.top_inner_products(rows.where("id < 4"), rows, k=3, shards=2).collect()
+    assert sorted(tuple(x) for x in found) == [(1, 1, 2, 0), (2, 1, 1, 0), (3, 1, 4, 8192), (3, 2, 4, 8192)]
+    assert vector_search.top_inner_products(rows, rows.limit(0)).count() == 0
+
+
+def test_scores_of_an_item_do_not_depend_on_its_block(spark):
+    words = [f"w{at}" for at in range(40)]
+    draw = random.Random(4)
+    asked = [(at, " ".join(draw.choices(words, k=12)) + f" only{at} word{at}") for at in range(60)]
+    items = spark.createDataFrame(asked, "item_id long, text string")
+    texts = spark.createDataFrame([(at, " ".join(text.split()[2:])) for at, text in asked], "doc_id long, text string")
+    found = [sorted(tuple(x) for x in decontamination.find_contamination(texts, items, threshold=limit, overlap=0.3, block_items=size).collect()) for limit in (0.5, 0.2) for size in (100, 7)]
+    rounded = [[(*x[:2], round(x[2], 9), *x[3:]) for x in rows] for rows in found]
+    assert rounded[0] == rounded[1] and rounded[2] == rounded[3] and len(rounded[2]) >= len(rounded[0]) > 0
+
+
 def test_benchmark_items_are_found_whatever_surrounds_them(spark, corpus):
     documents, texts = corpus
     items = spark.createDataFrame([(1, "Which of the old towers leans, and why did its builders stop at the third floor for years?"), (2, None), (3, "")], "item_id long, text string")
@@ -195,6 +215,33 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert sorted((x.page_id, x.url, x.text) for x in found) == sorted((at, url, "Sun today" if at == 9 else "Rain today") for at, url, _ in rows)
 
 
+def test_common_lines_are_a_longest_common_subsequence():
+    draw = random.Random(6)
+    for _ in range(400):
+        one, two = ([draw.choice("abcd") for _ in range(draw.randint(0, 14))] for _ in range(2))
+        table = [[0] * (len(two) + 1)]
+        for left in one:
+            row = [0]
+            for at, right in enumerate(two):
+                row.append(table[-1][at] + 1 if left == right else max(table[-1][at + 1], row[-1]))
+            table.append(row)
+        places = pages.shared_lines(one, two)
+        rest = iter(two)
+        assert len(places) == table[-1][-1] and all(one[at] in rest for at in sorted(places))
+
+
+def test_a_line_that_comes_very_often_and_an_open_tag_take_no_time():
+    begin = time.monotonic()
+    assert len(pages.shared_lines(["same"] * 20_000, ["same"] * 19_999 + ["other"])) == 19_999
+    assert pages.page_lines("<a " * 3_000)
+    assert time.monotonic() - begin < 20
+
+
+def test_an_article_keeps_its_own_headline():
+    lines = pages.page_lines("<header>Site</header><article><header><h1>Title</h1></header><p>Body</p><footer>By</footer></article>")
+    assert pages.main_text(lines, []) == "Title\nBody"
+
+
 def test_scripts_do_not_swallow_the_text_after_them():
     codes = ["for(i=0;i<n;i++){x()}", "if(a<b)s='<!--'", "s='</p>'; // don't", "a<b&&c"]
     for name in ("script", "STYLE"):
@@ -223,6 +270,14 @@ def test_mined_rules_judge_urls_without_a_stated_rule(spark):
         ("pills", "net/", "block"), ("pills", None, "block"), ("news", "org/", "allow"), ("news", None, "allow"), ("a", None, "unknown")}
 
 
+def test_folder_words_that_always_come_together_are_mined_as_one(spark):
+    fixed = "/".join(f"word{chr(97 + at)}" for at in range(24))
+    urls = [(f"http://h{at}.{zone}/{fixed}/{kind}",) for at in range(15) for zone, kind in (("net", "pills"), ("org", "news"), ("info", "pills"))]
+    stated = [url_rules.StatedRule("block", "net", "/"), url_rules.StatedRule("allow", "org", "/")]
+    found = url_rules.judge_urls(spark.createDataFrame(urls, "url string"), stated, otherwise="unknown")
+    assert {x.verdict for x in found.where("host like '%.info'").collect()} == {"block"}
+
+
 def test_languages_of_unseen_texts(spark):
     draw = random.Random(2)
     parts = {"aa": ["ka", "to", "mi"], "bb": ["esch", "ung", "ver"], "cc": ["ção", "lho", "nde"]}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from tillroll.llm.words import Words, slices, split_words, windows
 _BLOCK = 32
 _END = np.iinfo(np.int64).max
 _GRAM = 3
-# Most that an item's common words may add to its score, as a share of its score against itself.
+# Most that an item's common words may add to its score, as a share of its score against itself; less for low thresholds.
 _COMMON = 0.3
 
 
@@ -95,7 +96,18 @@ def _grams(words: Words, begin: int, end: int, size: int = _GRAM) -> np.ndarray:
     return np.unique(windows(part, size)[1])
 
 
-def index_items(rows: list[tuple[int, str, str]], saturation: float = 1.2, length_share: float = 0.75) -> ItemIndex | None:
+class ItemStatistics(NamedTuple):
+    """Figures over all items, so that an item's weights do not depend on the block it is indexed in."""
+
+    items: int
+    mean_words: float
+    most_words: int
+    # Word hashes in ascending order and the number of items that have each; those of the block to index suffice.
+    terms: np.ndarray
+    holders: np.ndarray
+
+
+def index_items(rows: list[tuple[int, str, str]], known: ItemStatistics, common: float = _COMMON, saturation: float = 1.2, length_share: float = 0.75) -> ItemIndex | None:
     """Index (id, question, answer) items; those without a word are left out. None if no item is left."""
     rows = sorted(row for row in rows if f"{row[1]}{row[2]}".strip())
     words = split_words(pa.array([f"{question} {answer}" for _, question, answer in rows], pa.string()), lower=True, trim=True)
@@ -107,8 +119,9 @@ def index_items(rows: list[tuple[int, str, str]], saturation: float = 1.2, lengt
     keys, counts = np.unique(columns * len(rows) + words.owners, return_counts=True)
     columns, items = np.divmod(keys, len(rows))
     spread = np.bincount(columns, minlength=len(terms))
-    rarity = np.log(1 + (len(rows) - spread + 0.5) / (spread + 0.5))
-    weights = rarity[columns] * counts * (saturation + 1) / (counts + saturation * (1 - length_share + length_share * sizes[items] / sizes.mean()))
+    holders = known.holders[np.searchsorted(known.terms, terms)]
+    rarity = np.log(1 + (known.items - holders + 0.5) / (holders + 0.5))
+    weights = rarity[columns] * counts * (saturation + 1) / (counts + saturation * (1 - length_share + length_share * sizes[items] / known.mean_words))
     weights /= np.bincount(items, weights, minlength=len(rows))[items]
     cuts = np.cumsum(spread)[:-1]
     lists, scores = np.split(items, cuts), np.split(weights, cuts)
@@ -117,7 +130,7 @@ def index_items(rows: list[tuple[int, str, str]], saturation: float = 1.2, lengt
     rare, common_share = np.ones(len(terms), bool), np.zeros(len(rows))
     for term in np.argsort(-spread, kind="stable").tolist():
         raised = common_share[lists[term]] + scores[term]
-        if raised.max() <= _COMMON:
+        if raised.max() <= common:
             common_share[lists[term]], rare[term] = raised, False
     return ItemIndex(
         np.array([row[0] for row in rows]),
@@ -128,7 +141,7 @@ def index_items(rows: list[tuple[int, str, str]], saturation: float = 1.2, lengt
         np.array([x.max() for x in peaks]),
         tuple(_grams(words, a, b) for a, b in zip(words.firsts[:-1], middle)),
         tuple(_grams(words, a, b) for a, b in zip(middle, words.firsts[1:])),
-        int(max(sizes.max(), 32)),
+        max(known.most_words, 32),
         rare,
         common_share,
     )
@@ -184,6 +197,19 @@ def _share(part: np.ndarray, grams: np.ndarray) -> float:
     return 1.0 if not len(part) else float(np.isin(part, grams).mean())
 
 
+def _item_terms(rows: DataFrame) -> DataFrame:
+    """Number of words and distinct word hashes of each (id, question, answer) item that has a word."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [" ".join(parts) for parts in zip(*(batch.column(x).to_pylist() for x in ("question", "answer")))]
+            words = split_words(pa.array(texts, pa.string()), lower=True, trim=True)
+            terms = [np.unique(x).view(np.int64) for x in np.split(words.hashes, words.firsts[1:-1])]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(words.counts, pa.int64()), pa.array(terms, pa.list_(pa.int64()))], ["id", "words", "terms"])
+
+    return rows.mapInArrow(split, "id long, words long, terms array<long>").where("words > 0")
+
+
 def find_contamination(
     documents: DataFrame,
     items: DataFrame,
@@ -201,20 +227,35 @@ def find_contamination(
     `threshold` is the least BM25 score as a share of the item's score against itself, `overlap` the least share of
     word triples of both question and answer in the passage; one of fewer words must be there whole. Without an answer column the last quarter of an
     item's words is its answer. Items are indexed and sent to the tasks in blocks of `block_items`, and every
-    passage of every text meets every block. Null or empty texts and items match nothing; a repeated document
+    passage of every text meets every block. How rare a word is and how long a passage may be follow from all items. Null or empty texts and items match nothing; a repeated document
     gives repeated rows.
     """
     spark = documents.sparkSession
     asked = F.coalesce(F.col(question), F.lit(""))
-    rows = items.select(F.col(item_id).cast("long").alias("id"), asked.alias("asked"), (F.coalesce(F.col(answer), F.lit("")) if answer else F.lit(None)).cast("string").alias("answered"))
+    if answer:
+        parts = [asked, F.coalesce(F.col(answer), F.lit(""))]
+    else:
+        words = F.filter(F.split(asked, r"(?U)\s+"), lambda x: x != "")
+        cut = F.size(words) - F.floor(F.size(words) / 4).cast("int")
+        parts = [F.array_join(F.slice(words, 1, cut), " "), F.array_join(F.slice(words, cut + 1, F.size(words)), " ")]
+    rows = items.select(F.col(item_id).cast("long").alias("id"), *(x.alias(name) for x, name in zip(parts, ("question", "answer"))))
     rows = rows.where("id is not null").distinct()
     blocks = max(1, -(-rows.count() // block_items))
+    block_of = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    item_terms = _item_terms(rows)
+    total = item_terms.agg(F.count("*").alias("items"), F.avg("words").alias("mean"), F.max("words").alias("most")).first()
+    each = item_terms.select("id", F.explode("terms").alias("term"))
+    holders = each.groupBy("term").agg(F.count("*").alias("holders"))
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, item_id long, score double, question_overlap double, answer_overlap double, passage_start long"
     found = None
     for block in range(blocks):
-        part = rows.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
-        index = index_items([(x.id, x.asked, x.answered) if answer else (x.id, *_halves(x.asked)) for x in part])
+        part = [(x.id, x.question, x.answer) for x in rows.where(block_of == block).collect()]
+        own = holders.join(each.where(block_of == block).select("term").distinct(), "term").toPandas()
+        terms = own["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(terms)
+        known = ItemStatistics(total.items, total.mean, total.most, terms[order], own["holders"].to_numpy(np.int64)[order])
+        index = index_items(part, known, min(_COMMON, threshold / 2)) if len(terms) else None
         if index is None:
             continue
         shared = spark.sparkContext.broadcast(index)
@@ -232,8 +273,3 @@ def find_contamination(
         found = hits if found is None else found.unionByName(hits)
     return found if found is not None else spark.createDataFrame([], schema)
 
-
-def _halves(text: str) -> tuple[str, str]:
-    words = text.split()
-    cut = len(words) - len(words) // 4
-    return " ".join(words[:cut]), " ".join(words[cut:])

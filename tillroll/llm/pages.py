@@ -15,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
+from math import isqrt
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -98,9 +99,11 @@ def page_lines(html: str) -> list[Line]:
                 _, main, frame = open_tags.pop()
         elif name not in _VOID and not token[3].endswith("/"):
             marked = name not in ("html", "body", *_MAIN) and _marks_frame(token[3])
-            if name in _MAIN or name in _FRAME or marked or name not in _OPTIONAL:
+            # An article's own header holds its headline.
+            framed = marked or name in _FRAME and not (main and name == "header")
+            if name in _MAIN or framed or name not in _OPTIONAL:
                 open_tags.append((name, main, frame))
-                main, frame = main or name in _MAIN, frame or name in _FRAME or marked
+                main, frame = main or name in _MAIN, frame or framed
     if not hidden:
         pieces.append(html[begin:])
     close()
@@ -112,22 +115,50 @@ def _marks_frame(attributes: str) -> bool:
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:
-    """Places in `lines` of a longest common subsequence with `others`."""
+    """Places in `lines` of a longest common subsequence with `others`.
+
+    A row of the usual table is one number with a bit per line of `others`, 0 where the common part grows, so lines that
+    come thousands of times cost no more than others. Every so many rows one is kept, and those between are made again.
+    """
     places: dict[str, list[int]] = {}
-    for at, line in enumerate(others):
-        places.setdefault(line, []).append(at)
-    ends: list[int] = []
-    chains: list[tuple] = []
-    for at, line in enumerate(lines):
-        for place in reversed(places.get(line, ())):
-            rank = bisect_left(ends, place)
-            chain = (at, chains[rank - 1] if rank else None)
-            ends[rank : rank + 1], chains[rank : rank + 1] = [place], [chain]
-    found, chain = set(), chains[-1] if chains else None
-    while chain:
-        found.add(chain[0])
-        chain = chain[1]
-    return found
+    for place, line in enumerate(others):
+        places.setdefault(line, []).append(place)
+    known = [place for place, line in enumerate(lines) if line in places]
+    step, every = isqrt(len(known)) + 1, (1 << len(others)) - 1
+
+    def bits(line: str) -> int:
+        spots = bytearray(len(others) // 8 + 1)
+        for place in places[line]:
+            spots[place >> 3] |= 1 << (place & 7)
+        return int.from_bytes(spots, "little")
+
+    frequent = {line: bits(line) for line, found in places.items() if len(found) ** 2 > len(others)}
+
+    def after(row: int, place: int) -> int:
+        line = lines[place]
+        grown = row & (frequent.get(line) or bits(line))
+        return (row + grown | row - grown) & every
+
+    kept, row = [], every
+    for count, place in enumerate(known):
+        if count % step == 0:
+            kept.append(row)
+        row = after(row, place)
+    shared, column = set(), len(others) - 1
+    for block in reversed(range(len(kept))):
+        own, rows = known[block * step : (block + 1) * step], [kept[block]]
+        for place in own:
+            rows.append(after(rows[-1], place))
+        while own and column >= 0:
+            if rows[-1] >> column & 1:
+                column -= 1
+                continue
+            rows.pop()
+            place = own.pop()
+            if rows[-1] >> column & 1:
+                shared.add(place)
+                column -= 1
+    return shared
 
 
 def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:

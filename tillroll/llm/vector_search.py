@@ -65,7 +65,6 @@ def _products(queries: np.ndarray, shard: np.ndarray) -> np.ndarray:
 
 def _best(found: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k highest scores of each row, ties to the smaller id, unordered places (score `_NONE`) last."""
-    order = np.lexsort((found, -scores), axis=1)[:, :k]
     order = np.lexsort((found, np.where(scores == _NONE, np.iinfo(np.int64).max, -scores)), axis=1)[:, :k]
     return np.take_along_axis(found, order, 1), np.take_along_axis(scores, order, 1)
 
@@ -127,7 +126,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, s
 
     Both inputs have columns id and cells, as quantize_vectors makes them; a candidate with the query's own id is
     not compared with it, nor is one of another length. Returns query_id, rank (from 1), vec_id, score; equal
-    scores go to the smaller id. A query with fewer candidates gets all of them, one without any has no row.
+    scores go to the smaller id. A query with fewer candidates gets all of them, one without any has no row. Vectors
+    without components score 0 with each other. Rows that repeat an id are candidates of their own; repeated queries
+    repeat their answers.
     """
     context = queries.sparkSession.sparkContext
     shards = shards or max(1, 4 * context.defaultParallelism)
@@ -143,7 +144,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, s
             for batch in batches:
                 for row in _rows(batch):
                     ids, own = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                    matrices = (np.frombuffer(row[name], np.int64).reshape(-1, row["dimensions"]) for name in ("query_cells", "cells"))
+                    matrices = (np.frombuffer(row[name], np.int64).reshape(count, row["dimensions"]) for name, count in (("query_cells", len(own)), ("cells", len(ids))))
                     yield row["tile"], branch, row["query_ids"], *_select(own, ids, _products(*matrices), k)
 
         yield from _merged(lists(), k)
