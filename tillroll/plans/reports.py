@@ -254,6 +254,14 @@ def products_bought_together(spark: SparkSession, folder: Source) -> DataFrame:
     return baskets.products_bought_together(_lines(RetailData.of(spark, folder), ["order_id", "product_id"]))
 
 
+def recommend_products(spark: SparkSession, folder: Source, count: int = 10) -> DataFrame:
+    from tillroll.models import recommendations
+
+    d = RetailData.of(spark, folder)
+    bought = recommendations.purchases(_orders(d, ["order_id", "customer_id"]), _lines(d, ["order_id", "product_id"]))
+    return recommendations.recommend_products(d.current("customers", ["customer_id"]), d.current("products", ["product_id", "product_name"]), bought, count)
+
+
 def revenue_restatements(spark: SparkSession, folder: str, close_days: int = 5) -> DataFrame:
     """Needs the raw extracts: current tables no longer hold the versions that an earlier close saw."""
     d = RetailData(spark, folder)
