@@ -23,12 +23,16 @@ class RetailData:
     (``current_<table>``, as by ``incremental_load``). Reports then read those
     and merge nothing; the versions found at first use stay in use, so all
     reports over one RetailData agree. Reports take it in place of a folder.
+
+    ``database`` names a database that ``store_bucketed`` has filled. Orders and
+    their lines lie together there, so reports join them without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tables: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, tables: str | None = None, database: str | None = None):
         self.spark = spark
         self.folder = folder
         self.tables = tables
+        self.database = database
         self._written: dict[str, DataFrame] = {}
         checkpoint_root(spark)
 
@@ -51,16 +55,34 @@ class RetailData:
         runs once, and the pinned rows live in the shared checkpoint folder, so
         a lost executor costs no recomputation from the raw extracts.
         """
-        if self.tables is not None:
+        if self.tables is not None or self.database is not None:
             return self._current_written(table, columns)
         df = current_from_raw(self.raw(table), table, columns)
         return df.checkpoint(eager=True) if reuse else df
 
     def _current_written(self, table: str, columns: list[str] | None) -> DataFrame:
         if table not in self._written:
-            written = read_table(self.spark, self.tables, f"current_{table}")
+            written = (read_table(self.spark, self.tables, f"current_{table}") if self.database is None
+                       else self.spark.table(f"{self.database}.current_{table}"))
             if written is None:
                 raise FileNotFoundError(f"no current_{table} has been written in {self.tables}")
             self._written[table] = written
         written = self._written[table]
         return written if columns is None else written.select(*dict.fromkeys([schemas.KEYS[table], *columns, *LINEAGE]))
+
+
+BUCKET_KEYS = {"orders": "order_id", "order_items": "order_id", "customers": "customer_id", "products": "product_id", "reviews": "order_id"}
+
+
+def store_bucketed(data: RetailData, database: str, buckets: int = 64) -> RetailData:
+    """Store the current tables in an existing ``database``, bucketed by the key they are joined on, and return them.
+
+    Orders, order lines and reviews are all bucketed by order, so joins and
+    sums per order read them in place. Choose ``buckets`` so
+    that one is some hundred MB. Tables that exist are not replaced: give each
+    load a database of its own. Rows without a key share a bucket.
+    """
+    for table, key in BUCKET_KEYS.items():
+        (data.current(table).repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+         .mode("errorifexists").saveAsTable(f"{database}.current_{table}"))
+    return RetailData(data.spark, data.folder, database=database)
