@@ -57,3 +57,13 @@ def test_every_customer_gets_new_products(spark, odd):
 
 def test_no_purchases_give_no_offers(spark):
     assert recommend_products(*frames(spark, [], ["c1"], ["P1"])).isEmpty()
+
+
+def test_a_shared_account_with_all_products_is_no_burden(spark):
+    """Account g has 20,000 products, so 200 million pairs; made-up customers a and b say which of them belong together."""
+    products = [f"P{x:05}" for x in range(20_000)]
+    bought = [("g", p) for p in products] + [("a", "P00007"), ("a", "P00005"), ("b", "P00005")]
+    got = recommend_products(*frames(spark, bought, ["b", "g"], products), count=2).collect()
+    # P00007 shares g and a with P00005; all others share only g
+    assert [(r.customer_id, r["rank"], r.product_id, r.score) for r in sorted(got)] == [
+        ("b", 1, "P00007", pytest.approx(2 / math.sqrt(3 * 2), abs=1e-9)), ("b", 2, "P00000", pytest.approx(1 / math.sqrt(3), abs=1e-9))]
