@@ -36,15 +36,23 @@ def sales_cube(customers: DataFrame, orders: DataFrame, items: DataFrame, produc
     def levels(buyers: DataFrame, by_category: bool) -> DataFrame:
         located = join_spread(buyers.checkpoint(), customers.select("customer_id", "country"), "customer_id", "left")
         month, country, category = (F.col(c) for c in ("month", "country", "category"))
-        always = [category] if by_category else []
-        sets = [[month, country, *always], [month, *always], [country, *always], always]
-        return (located.groupingSets(sets, month, country, *always)
-                .agg((F.grouping("month") == 0).alias("by_month"), (F.grouping("country") == 0).alias("by_country"),
-                     F.sum("orders").alias("orders"), F.count_distinct("customer_id").alias("buyers"),
-                     F.sum("units").cast("long").alias("units"), money(F.sum("revenue")).alias("line_revenue"))
-                .select("by_month", "by_country", F.lit(by_category).alias("by_category"), "month", "country",
-                        (category if by_category else F.lit(None).cast("string")).alias("category"),
-                        "orders", "buyers", "units", "line_revenue"))
+        always = ["category"] if by_category else []
+        # a customer is one row here, per month or for all time, so customers are counted as rows
+        ever = located.groupBy("customer_id", "country", *always).agg(F.sum("orders").alias("orders"), *_sums())
+        found = []
+        for people, months in ((located, ["month"]), (ever, [])):
+            by_country = (people.groupBy(*months, "country", *always)
+                          .agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("buyers"), *_sums()))
+            # and has one country, so countries add up
+            kept = [F.col(c) for c in (*months, *always)]
+            totals = (by_country.groupingSets([[*kept, country], kept], *kept, country)
+                      .agg((F.grouping("country") == 0).alias("by_country"), F.sum("orders").alias("orders"), F.sum("buyers").alias("buyers"),
+                           F.sum("units").cast("long").alias("units"), money(F.sum("revenue")).alias("line_revenue")))
+            found.append(totals.select(
+                F.lit(bool(months)).alias("by_month"), "by_country", F.lit(by_category).alias("by_category"),
+                (month if months else F.lit(None).cast("date")).alias("month"), "country",
+                (category if by_category else F.lit(None).cast("string")).alias("category"), "orders", "buyers", "units", "line_revenue"))
+        return found[0].unionByName(found[1])
 
     # Without any line there is no total either.
     return levels(split, True).unionByName(levels(whole, False)).where("orders > 0")
