@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators.cleaning import clean_table
 from tillroll.operators.current import current_table
+from tillroll.plans import loads
 from tillroll.plans.loads import incremental_load, publish_report_views, run_retail_etl
 from tillroll.sources.jdbc import export_tables
 from tillroll.sources.raw import read_raw_tables
@@ -93,3 +94,21 @@ def test_report_views_can_be_dropped(spark, small):
     publish_report_views(spark, small).collect()
     drop_report_views(spark)
     assert not any(spark.catalog.tableExists(name) for name in REPORT_VIEWS)
+
+
+def test_rows_of_new_files_are_picked_without_a_shuffle(spark, small, scratch, monkeypatch):
+    plans, upsert = [], loads.upsert_table
+
+    def noted(updates, *args):
+        plans.append(updates._jdf.queryExecution().executedPlan().toString())
+        upsert(updates, *args)
+
+    monkeypatch.setattr(loads, "upsert_table", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # as if the tables were too large to be broadcast by themselves
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        incremental_load(spark, read_raw_tables(spark, small), scratch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == len(schemas.TABLES) and not any("SortMergeJoin" in plan for plan in plans)

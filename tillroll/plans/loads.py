@@ -182,7 +182,8 @@ def incremental_load(spark: SparkSession, raw: dict[str, DataFrame], state: str,
         if table in since:
             files = new.where(F.col("table_name") == table).select("src_file")
             rows = raw[table].where(F.col("extracted_at") >= F.timestamp_micros(F.lit(since[table])))
-            upsert_table(clean_table(rows.join(files, "src_file", "left_semi"), table), state, name, schemas.KEYS[table])
+            # file names are few beside their rows, which so need no shuffle to be picked
+            upsert_table(clean_table(rows.join(F.broadcast(files), "src_file", "left_semi"), table), state, name, schemas.KEYS[table])
         elif read_table(spark, state, name) is None:
             write_table(spark.createDataFrame([], schemas.clean_schema(table)), state, name)
 
