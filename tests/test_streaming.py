@@ -110,3 +110,16 @@ def test_a_batch_stopped_after_any_write_corrects_the_old_month(spark, scratch,
         monkeypatch.setattr(upserts, name, write)
     found = {x.month.month: float(x.total_revenue) for x in stream().collect() if x.total_revenue is not None}
     assert found == {2: 20.0}
+
+
+@pytest.mark.parametrize("rollup", ["daily_sales_kpis"])
+def test_a_first_batch_finds_its_periods_without_a_join(spark, small, scratch, monkeypatch, rollup):
+    plans, write = [], upserts.write_table
+
+    def noted(df, root, name, *args):
+        plans.append((name, df._jdf.queryExecution().optimizedPlan().toString()))
+        return write(df, root, name, *args)
+
+    monkeypatch.setattr(upserts, "write_table", noted)
+    stream_rollup(spark, upserts.raw_glob(small, "orders"), upserts.raw_glob(small, "order_items"), scratch, rollup)
+    assert plans[0][0] == f"{rollup}_due" and "Join" not in plans[0][1]
