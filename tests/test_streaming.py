@@ -112,7 +112,7 @@ def test_a_batch_stopped_after_any_write_corrects_the_old_month(spark, scratch,
     assert found == {2: 20.0}
 
 
-@pytest.mark.parametrize("rollup", ["daily_sales_kpis"])
+@pytest.mark.parametrize("rollup", ["daily_sales_kpis", "monthly_revenue"])
 def test_a_first_batch_finds_its_periods_without_a_join(spark, small, scratch, monkeypatch, rollup):
     plans, write = [], upserts.write_table
 
