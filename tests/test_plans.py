@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillroll.plans import reports
+from tillroll.plans import reports, sales
 from tillroll.plans.loads import incremental_load
 from tillroll.plans.warehouse import RetailData
 from tillroll.sources.raw import read_raw_tables
@@ -51,3 +51,16 @@ def test_reports_read_current_tables_that_a_load_has_written(spark, small, scrat
         report = job(spark, written)
         assert "raw_" not in plan_of(report, capsys)
         assert report.collect() == job(spark, small).collect()
+
+
+def test_the_sales_table_moves_its_lines_once(spark, small, capsys):
+    sold = spark.range(9).selectExpr("string(id) order_item_id", "string(id) order_id", "string(id) product_id", "1 quantity", "1.00BD unit_price",
+                                     "date_add(date'2024-01-01', int(id)) order_date", "'7' customer_id", "'COD' payment_method", "'Shipped' order_status", "'DE' country")
+    data = RetailData(spark, small)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(sales.sales_facts(sold, data.current("products"), data.clean("products")), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(re.findall(r"Exchange\s*\nInput \[\d+\]: \[order_item_id", plan)) == 1

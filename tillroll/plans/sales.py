@@ -10,17 +10,21 @@ from tillroll.operators.history import values_on_date
 from tillroll.plans.common import line_revenue, money
 
 
-def sales_facts(sold: DataFrame, customers: DataFrame, products: DataFrame, price_rows: DataFrame) -> DataFrame:
-    """One row per order line with its customer, its product, and price and cost as known on the order date.
-
-    ``sold`` holds the current lines, each with its order's columns, and is
-    read twice; pass it pinned. ``price_rows`` are all cleaned product rows.
-    A line without a match keeps its row, with nulls.
+def sales_facts(sold: DataFrame, products: DataFrame, price_rows: DataFrame) -> DataFrame:
+    """One row per order line with its product, and price and cost as known on the order date.
+
+    ``sold`` holds the current lines, each with its order's columns and its
+    customer's country, and is read twice; pass it pinned. ``price_rows`` are
+    all cleaned product rows. A line without a match keeps its row, with nulls.
+    All that is known of a product on a date is put together first, once per
+    product and date, so the lines themselves are moved only once.
     """
     prices = values_on_date(sold, price_rows, "product_id", "order_date", ["price", "cost"])
-    return (sold.join(prices, ["product_id", "order_date"], "left")
-            .join(customers.select("customer_id", "country"), "customer_id", "left")
-            .join(products.select("product_id", "product_name", "category"), "product_id", "left")
+    asked = sold.select("product_id", "order_date").where(F.col("product_id").isNotNull()).distinct()
+    known = (asked.join(prices, ["product_id", "order_date"], "left")
+             .join(products.select("product_id", "product_name", "category"), "product_id", "left")
+             .select(F.col("product_id").alias("_product"), F.col("order_date").alias("_date"), "price", "cost", "product_name", "category"))
+    return (sold.join(known, (F.col("product_id") == F.col("_product")) & F.col("order_date").eqNullSafe(F.col("_date")), "left")
             .select("order_item_id", "order_id", "product_id", "quantity", "unit_price",
                     money(line_revenue()).alias("line_revenue"), "order_date", "customer_id", "payment_method",
                     "order_status", "country", "product_name", "category",

@@ -128,11 +128,12 @@ def sales_fact_table(spark: SparkSession, folder: str, target: str | None = None
     """Write the wide sales table, one row per current order line, and return it."""
     d = RetailData(spark, folder)
     orders = d.current("orders", ["order_id", "order_date", "customer_id", "payment_method", "order_status"])
-    lines = d.current("order_items").drop("src_file", "src_line", "extracted_at")
-    sold = lines.join(orders.drop("src_file", "src_line", "extracted_at"), "order_id", "left").checkpoint()
-    facts = sales.sales_facts(sold, d.current("customers", ["customer_id", "country"]),
-                              d.current("products", ["product_id", "product_name", "category"]), d.clean("products"))
-    path, _ = write_table(facts, target or scratch_folder(spark, "sales"), "sales_facts")
+    lineage = ("src_file", "src_line", "extracted_at")
+    placed = orders.drop(*lineage).join(d.current("customers", ["customer_id", "country"]).drop(*lineage), "customer_id", "left")
+    root = target or scratch_folder(spark, "sales")
+    pinned, _ = write_table(d.current("order_items").drop(*lineage).join(placed, "order_id", "left"), scratch_folder(spark, "sold-lines"), "sold_lines")
+    facts = sales.sales_facts(spark.read.parquet(pinned), d.current("products", ["product_id", "product_name", "category"]), d.clean("products"))
+    path, _ = write_table(facts, root, "sales_facts")
     return spark.read.parquet(path)
 
 
