@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.cleaning import clean_table
-from tillroll.operators.current import current_table
+from tillroll.operators.current import current_table, upsert_table
 from tillroll.plans import revenue
 from tillroll.sources.raw import read_raw
+from tillroll.sources.tables import read_table
 from tillroll.streaming import upserts
 from tillroll.streaming.upserts import stream_rollup, stream_to_current
 
@@ -123,3 +124,25 @@ def test_a_first_batch_finds_its_periods_without_a_join(spark, small, scratch, m
     monkeypatch.setattr(upserts, "write_table", noted)
     stream_rollup(spark, upserts.raw_glob(small, "orders"), upserts.raw_glob(small, "order_items"), scratch, rollup)
     assert plans[0][0] == f"{rollup}_due" and "Join" not in plans[0][1]
+
+
+@pytest.mark.parametrize("rollup", ["daily_sales_kpis", "monthly_revenue"])
+def test_a_batch_is_cleaned_once_however_often_it_is_read(spark, small, scratch, monkeypatch, rollup):
+    plans, upsert = {}, upserts.upsert_table
+
+    def noted(updates, root, name, *args):
+        plans[name] = updates._jdf.queryExecution().optimizedPlan().toString()
+        upsert(updates, root, name, *args)
+
+    monkeypatch.setattr(upserts, "upsert_table", noted)
+    stream_rollup(spark, upserts.raw_glob(small, "orders"), upserts.raw_glob(small, "order_items"), scratch, rollup)
+    assert set(plans) == {"current_orders", "current_order_items"}
+    assert not any("regexp" in plan for plan in plans.values())
+
+
+def test_updates_without_keys_start_an_empty_table(spark, small, scratch):
+    orders = clean_table(read_raw(spark, small, "orders"), "orders")
+    upsert_table(orders.withColumn("order_id", F.lit(None).cast("string")), scratch, "current_orders", "order_id")
+    assert read_table(spark, scratch, "current_orders").count() == 0
+    upsert_table(orders, scratch, "current_orders", "order_id")
+    assert rows_of(read_table(spark, scratch, "current_orders").select(orders.columns).collect()) == rows_of(current_table(orders, "orders").collect())
