@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tillroll.operators.checks import check_primary_keys
 from tillroll.plans import reports, sales
 from tillroll.plans.loads import incremental_load
 from tillroll.plans.warehouse import RetailData
@@ -64,3 +65,11 @@ def test_the_sales_table_moves_its_lines_once(spark, small, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert len(re.findall(r"Exchange\s*\nInput \[\d+\]: \[order_item_id", plan)) == 1
+
+
+def test_key_check_deals_more_rows_to_more_tasks(spark):
+    keys = spark.range(3000).selectExpr("if(id < 1200, null, string(id - id % 2 * int(id < 1300))) AS order_id")
+    found = check_primary_keys({"orders": keys}, rows_per_task=100)
+    assert found.rdd.getNumPartitions() > 30
+    rows = {row.key_value: row.n_rows for row in found.collect()}
+    assert rows == {None: 1200} | {str(key): 2 for key in range(1200, 1300, 2)}

@@ -6,8 +6,10 @@ followed by one aggregate or anti-join, so they run in one or two stages.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def check_primary_keys(clean: dict[str, DataFrame]) -> DataFrame:
-    """Per table, key values that are null or held by more than one cleaned row."""
+def _count_in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by("key_value").aggregate([([], "count_all")])
+        yield from counts.select(["key_value", "count_all"]).rename_columns(["key_value", "n_rows"]).to_batches()
+
+
+def check_primary_keys(clean: dict[str, DataFrame], rows_per_task: int = 500_000) -> DataFrame:
+    """Per table, key values that are null or held by more than one cleaned row.
+
+    Nearly every key is a group of its own, so a task needs memory for each of
+    its rows. Keys are therefore dealt to more tasks the more rows there are.
+    Rows are counted per small batch first, so that a key held by very many
+    rows does not send them all to one task.
+    """
     frames = []
     for table, df in clean.items():
-        key = schemas.KEYS[table]
-        counts = df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows"))
+        tasks = df.count() // rows_per_task + 1
+        counted = df.select(F.col(schemas.KEYS[table]).alias("key_value")).mapInArrow(_count_in_batches, "key_value string, n_rows long")
+        counts = counted.repartition(tasks, "key_value").groupBy("key_value").agg(F.sum("n_rows").alias("n_rows"))
         frames.append(counts.where(F.col("key_value").isNull() | (F.col("n_rows") > 1))
                       .select(F.lit(table).alias("table_name"), "key_value", "n_rows"))
     return _union(frames)
