@@ -6,7 +6,7 @@ import pytest
 
 from tillroll.operators.checks import check_primary_keys
 from tillroll.plans import reports, sales
-from tillroll.plans.loads import incremental_load
+from tillroll.plans.loads import clean_selected, incremental_load
 from tillroll.plans.warehouse import RetailData
 from tillroll.sources.raw import read_raw_tables
 
@@ -73,3 +73,14 @@ def test_key_check_deals_more_rows_to_more_tasks(spark):
     assert found.rdd.getNumPartitions() > 30
     rows = {row.key_value: row.n_rows for row in found.collect()}
     assert rows == {None: 1200} | {str(key): 2 for key in range(1200, 1300, 2)}
+
+
+def test_loads_of_all_years_share_the_compiled_cleaning(spark, small, capsys):
+    raw = read_raw_tables(spark, small)["orders"]
+
+    def cleaning_code(end):
+        clean_selected(raw.where(f"extracted_at < timestamp'{end}'"), "orders").explain("codegen")
+        return max(capsys.readouterr().out.split("Generated code:"), key=len).split("== Subtree")[0]
+
+    assert "processNext" in cleaning_code("2022-01-01")
+    assert cleaning_code("2022-01-01") == cleaning_code("2023-01-01")

@@ -63,6 +63,22 @@ def run_retail_etl_job(spark: SparkSession, folder: str, target: str | None = No
     return run_retail_etl(spark, read_raw_tables(spark, folder), target or scratch_folder(spark, "retail-etl"))
 
 
+# --- loads by year -----------------------------------------------------------------
+
+# More partitions than any table has, so that coalesce merges none.
+ALL_PARTITIONS = 1_000_000
+
+
+def clean_selected(rows: DataFrame, table: str) -> DataFrame:
+    """Clean raw rows that were selected by a constant, such as a year, that differs from load to load.
+
+    Constants are part of the code that Spark compiles. ``coalesce`` ends a
+    compiled unit, so the selection gets one of its own, and the far larger
+    one for the cleaning is compiled once and stays fast for all loads.
+    """
+    return clean_table(rows.coalesce(ALL_PARTITIONS), table)
+
+
 # --- appending loads ---------------------------------------------------------------
 
 APPEND_REPORT = "table_name string, load_year int, rows_appended bigint, total_rows bigint"
@@ -86,7 +102,7 @@ def append_extracts(spark: SparkSession, raw: dict[str, DataFrame], target: str)
         report, total = [], 0
         for year in years:
             rows = dated[table].where(F.col("load_year") == year)
-            path = append_table(clean_table(rows, table), target, table, f"year{year}")
+            path = append_table(clean_selected(rows, table), target, table, f"year{year}")
             added = spark.read.schema(schemas.clean_schema(table)).parquet(path).count()
             total += added
             report.append((table, year, added, total))
@@ -252,7 +268,7 @@ def reload_by_year(spark: SparkSession, folder: str, target: str | None = None)
         reader = store.open(table) if year != years[0] else None
         end = int(dt.datetime(year + 1, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
         rows = raw[table].where(F.col("extracted_at") < F.timestamp_micros(F.lit(end)))
-        path = store.write(clean_table(rows, table), table)
+        path = store.write(clean_selected(rows, table), table)
         store.remove_replaced(table)
         seen = None
         if reader:
